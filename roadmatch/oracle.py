@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement reads the raw tables as views named after them. The tests run
+the statement and compare it with the Spark job.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
