@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.units import east, north
 from ..sources import fixes as fix_source
+from ..sources.sql import CLEAN_FIXES_CTE, with_ctes
 from ..sources.tables import read_table
 from . import common
 
@@ -39,3 +40,24 @@ def tile_fix_counts(spark: SparkSession, data_dir: str, tile_m: float = 100.0) -
     return tiles.groupBy("tx", "ty").agg(
         F.count(F.lit(1)).alias("n_fixes"), F.countDistinct("device_id").alias("n_devices")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the raw tables.
+GPS_FIXES_CLEAN_SQL = with_ctes(CLEAN_FIXES_CTE) + """
+select fix_id, device_id, recorded_at, received_at, lon, lat, accuracy_m, speed_kmh, heading_deg, provider
+from clean_fixes
+"""
+
+GPS_FIX_REJECTS_SQL = with_ctes(CLEAN_FIXES_CTE) + """
+select fix_id, device_id, reason from fix_classified where reason is not null
+"""
+
+COMPASS_SHIFT_FIXES_SQL = with_ctes(CLEAN_FIXES_CTE) + """
+select fix_id, lon + 0e0 * 0.00001e0 as lon, lat + 0e0 * 0.00001e0 as lat from clean_fixes
+"""
+
+TILE_FIX_COUNTS_SQL = with_ctes(CLEAN_FIXES_CTE) + """
+select floor(lon * 100000e0 / 100e0)::bigint as tx, floor(lat * 100000e0 / 100e0)::bigint as ty,
+  count(*) as n_fixes, count(distinct device_id) as n_devices
+from clean_fixes group by 1, 2
+"""

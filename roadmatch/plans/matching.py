@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.edits import edited_road_lines
 from ..sources.fixes import region_rows
 from ..sources.roads import clean_roads
+from ..sources.sql import CLEAN_FIXES_CTE, MATCH_PAIRS_CTE, PARSED_ROADS_CTE, with_ctes
 from ..sources.tables import read_table
 from . import common
 from .common import DEFAULT_RADIUS_M, match_pairs
@@ -176,3 +177,56 @@ def rematch_after_edits(spark: SparkSession, data_dir: str, radius_m: float = DE
         F.coalesce("after_ids", empty).alias("after_ids"),
     )
     return j.where(F.col("before_ids") != F.col("after_ids"))
+
+
+# Reference SQL (DuckDB) for the jobs above at the default radius of 10 m.
+_MATCH = with_ctes(PARSED_ROADS_CTE, CLEAN_FIXES_CTE, MATCH_PAIRS_CTE)
+
+MATCH_FIXES_TO_ROADS_SQL = _MATCH + "select fix_id, road_id, dist_m from match_pairs"
+
+ROADS_PER_FIX_SQL = _MATCH + """
+select fix_id, count(*)::integer as n_roads, list_sort(list(road_id)) as road_ids,
+  first(road_id order by dist_m, road_id) as nearest_road_id, min(dist_m) as nearest_dist_m
+from match_pairs group by fix_id
+"""
+
+MATCHED_FIXES_SQL = _MATCH + """
+select fix_id, device_id from clean_fixes where fix_id in (select fix_id from match_pairs)
+"""
+
+UNMATCHED_FIXES_SQL = _MATCH + """
+select fix_id, device_id, lon, lat from clean_fixes where fix_id not in (select fix_id from match_pairs)
+"""
+
+MATCH_COUNTS_SQL = _MATCH + """
+select 10e0 as radius_m, (select count(*) from clean_fixes) as n_fixes, (select count(*) from clean_roads) as n_roads,
+  (select count(*) from match_pairs) as n_pairs, (select count(distinct fix_id) from match_pairs) as n_matched_fixes,
+  (select count(distinct road_id) from match_pairs) as n_matched_roads
+"""
+
+FIXES_PER_ROAD_SQL = _MATCH + """
+select r.road_id, r.fclass, count(distinct h.fix_id) as n_fixes, count(distinct h.device_id) as n_devices,
+  min(h.recorded_at) as first_at, max(h.recorded_at) as last_at
+from clean_roads r left join (
+  select p.road_id, p.fix_id, f.device_id, f.recorded_at from match_pairs p join clean_fixes f using (fix_id)
+) h on h.road_id = r.road_id
+group by r.road_id, r.fclass
+"""
+
+DEVICE_MATCH_RATE_SQL = _MATCH + """
+select device_id, (date '1970-01-01' + (epoch_us(recorded_at) // 86400000000)::integer) as day,
+  count(*) as n_fixes, count(m.fix_id) as n_matched, count(m.fix_id) / count(*) as match_share
+from clean_fixes f left join (select distinct fix_id from match_pairs) m using (fix_id)
+group by 1, 2
+"""
+
+REGION_MATCH_SUMMARY_SQL = _MATCH + """
+select r.region_id, r.code,
+  coalesce((select count(*) from clean_roads c where c.region_id = r.region_id), 0) as n_roads,
+  coalesce((select sum(length_m) / 1000e0 from clean_roads c where c.region_id = r.region_id), 0) as length_km,
+  (select count(*) from clean_fixes f where f.lon >= r.min_x and f.lon < r.max_x
+     and f.lat >= r.min_y and f.lat < r.max_y) as n_fixes,
+  (select count(*) from clean_fixes f where f.lon >= r.min_x and f.lon < r.max_x
+     and f.lat >= r.min_y and f.lat < r.max_y and f.fix_id in (select fix_id from match_pairs)) as n_matched
+from road_regions r
+"""

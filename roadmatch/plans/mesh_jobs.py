@@ -11,6 +11,7 @@ from ..operators import mesh
 from ..operators.dictionary import dense_ids
 from ..session import artefact_path
 from ..sources.roads import road_segments
+from ..sources.sql import CLEAN_FIXES_CTE, PARSED_ROADS_CTE, with_ctes
 from . import common
 from .common import DEFAULT_INTERVAL_M, DEFAULT_RADIUS_M, match_pairs
 from .matching import edited_roads
@@ -192,3 +193,118 @@ __all__ = [
     "mesh_size", "mesh_stats", "mesh_stats_text", "mesh_lookup", "mesh_lookup_names", "mesh_match_fixes",
     "mesh_vs_exact", "road_dictionary", "edit_name_ids", "mesh_store", "mesh_refresh_after_edits",
 ]
+
+
+# Reference SQL (DuckDB) for the mesh jobs at the default interval of 10 m. The
+# cells are enumerated over each segment's bounding box and tested with the same
+# distance formula as the engine.
+_MESH = with_ctes(PARSED_ROADS_CTE) + r""",
+cfg as (
+  select 10e0 as interval_m, 10e0 / 100000e0 as i,
+    min(min_x) - 10e0 / 100000e0 as min_x, min(min_y) - 10e0 / 100000e0 as min_y,
+    max(max_x) + 10e0 / 100000e0 as max_x, max(max_y) + 10e0 / 100000e0 as max_y
+  from clean_roads
+),
+grid as (
+  select *, (ceil((max_x - min_x) / i) + 1)::integer as width, (ceil((max_y - min_y) / i) + 1)::integer as height
+  from cfg
+),
+seg_cols as (
+  select s.*, g.min_x as mx, g.min_y as my, g.i, g.width, g.height,
+    unnest(range(greatest(ceil((least(s.x1, s.x2) - g.i - 1e-9 - g.min_x) / g.i), 0)::bigint,
+                 least(floor((greatest(s.x1, s.x2) + g.i + 1e-9 - g.min_x) / g.i), g.width - 1)::bigint + 1)) as gx
+  from road_segs s, grid g
+),
+seg_cells as (
+  select *, unnest(range(greatest(ceil((least(y1, y2) - i - 1e-9 - my) / i), 0)::bigint,
+                         least(floor((greatest(y1, y2) + i + 1e-9 - my) / i), height - 1)::bigint + 1)) as gy
+  from seg_cols
+),
+cell_dist as (
+  select gx, gy, road_id, px, py, x1, y1, x2, y2, x2 - x1 as dx, y2 - y1 as dy
+  from (select *, mx + gx * i as px, my + gy * i as py from seg_cells)
+),
+mesh_pairs as (
+  select distinct gx * 4294967296 + gy as cell_key, gx::integer as gx, gy::integer as gy, road_id
+  from cell_dist
+  where case
+      when dx*dx+dy*dy = 0 then sqrt((px-x1)*(px-x1)+(py-y1)*(py-y1))
+      when ((px-x1)*dx+(py-y1)*dy)/(dx*dx+dy*dy) <= 0 then sqrt((px-x1)*(px-x1)+(py-y1)*(py-y1))
+      when ((px-x1)*dx+(py-y1)*dy)/(dx*dx+dy*dy) >= 1 then sqrt((px-x2)*(px-x2)+(py-y2)*(py-y2))
+      else abs(((y1-py)*dx-(x1-px)*dy)/(dx*dx+dy*dy))*sqrt(dx*dx+dy*dy)
+    end * 100000e0 <= 10e0
+),
+mesh_grouped as (
+  select cell_key, count(*)::integer as n_roads, list_sort(list(road_id)) as road_ids from mesh_pairs group by cell_key
+)
+"""
+
+MESH_CONFIG_SQL = with_ctes(PARSED_ROADS_CTE) + r""",
+cfg as (
+  select 10e0 as interval_m, 10e0 / 100000e0 as i,
+    min(min_x) - 10e0 / 100000e0 as min_x, min(min_y) - 10e0 / 100000e0 as min_y,
+    max(max_x) + 10e0 / 100000e0 as max_x, max(max_y) + 10e0 / 100000e0 as max_y
+  from clean_roads
+)
+select interval_m, min_x, min_y, max_x, max_y, (ceil((max_x - min_x) / i) + 1)::integer as width,
+  (ceil((max_y - min_y) / i) + 1)::integer as height,
+  ((ceil((max_x - min_x) / i) + 1)::bigint * (ceil((max_y - min_y) / i) + 1)::bigint) as n_grid_points
+from cfg
+"""
+
+MESH_CELLS_SQL = _MESH + "select cell_key, gx, gy, road_id from mesh_pairs"
+
+MESH_CELLS_GROUPED_SQL = _MESH + "select cell_key, n_roads, road_ids from mesh_grouped"
+
+MESH_SIZE_SQL = _MESH + "select 10e0 as interval_m, count(*) as n_cells from mesh_grouped"
+
+MESH_STATS_SQL = _MESH + """
+select n_roads as roads_per_cell, count(*) as n_cells from mesh_grouped group by n_roads
+"""
+
+MESH_STATS_TEXT_SQL = _MESH + """
+select 'count_distinct=' || count(*) || ', pointsCount->roadsMapped='
+  || string_agg('(' || roads_per_cell || ',' || n_cells || ')', ',' order by roads_per_cell) as stats
+from (select n_roads as roads_per_cell, count(*) as n_cells from mesh_grouped group by n_roads)
+"""
+
+FIX_CELLS_SQL = with_ctes(PARSED_ROADS_CTE, CLEAN_FIXES_CTE) + r""",
+cfg as (
+  select 10e0 / 100000e0 as i, min(min_x) - 10e0 / 100000e0 as min_x, min(min_y) - 10e0 / 100000e0 as min_y
+  from clean_roads
+),
+snapped as (
+  select f.fix_id, floor((f.lon - c.min_x) / c.i + 0.5)::integer as gx, floor((f.lat - c.min_y) / c.i + 0.5)::integer as gy,
+    c.min_x, c.min_y, c.i
+  from clean_fixes f, cfg c
+)
+select fix_id, gx, gy, gx::bigint * 4294967296 + gy as cell_key, min_x + gx * i as snap_x, min_y + gy * i as snap_y
+from snapped
+"""
+
+MESH_LOOKUP_SQL = _MESH + r""",
+snapped as (
+  select f.fix_id, floor((f.lon - g.min_x) / g.i + 0.5)::bigint * 4294967296 + floor((f.lat - g.min_y) / g.i + 0.5)::bigint
+    as cell_key
+  from clean_fixes f, grid g
+)
+select s.fix_id, s.cell_key, coalesce(m.n_roads, 0) as n_roads, coalesce(m.road_ids, []::bigint[]) as road_ids
+from snapped s left join mesh_grouped m using (cell_key)
+"""
+MESH_LOOKUP_SQL = MESH_LOOKUP_SQL.replace(
+    "with " + PARSED_ROADS_CTE.strip(), "with " + PARSED_ROADS_CTE.strip() + ",\n" + CLEAN_FIXES_CTE.strip(), 1
+)
+
+ROAD_DICTIONARY_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select (dense_rank() over (order by name) - 1)::integer as name_id, name, n_roads
+from (select name, count(*) as n_roads from clean_roads where name is not null group by name)
+"""
+
+EDIT_NAME_IDS_SQL = with_ctes(PARSED_ROADS_CTE) + """,
+dict as (
+  select (dense_rank() over (order by name) - 1)::integer as name_id, name
+  from (select distinct name from clean_roads where name is not null)
+)
+select e.edit_id, e.name, coalesce(d.name_id, -1) as name_id
+from road_edits e left join dict d on d.name = e.name where e.name is not null
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_name
 from ..sources import roads as road_source
 from ..sources.fixes import region_rows
+from ..sources.sql import CLEAN_FIXES_CTE, PARSED_ROADS_CTE, with_ctes
 from ..sources.tables import read_table
 from . import common
 
@@ -139,3 +140,55 @@ def dataset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("lon").alias("max_x"), F.max("lat").alias("max_y"),
     )
     return rd.select(F.lit("roads").alias("dataset"), "*").unionByName(fx.select(F.lit("fixes").alias("dataset"), "*"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the raw tables.
+ROAD_LINES_INGEST_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select road_id, name, fclass, region_id, n_vertices, length_m, min_x, min_y, max_x, max_y from clean_roads
+"""
+
+ROAD_INGEST_REJECTS_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select road_id, reason, wkt from road_parsed where reason is not null
+"""
+
+ROAD_SEGMENTS_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select road_id, seq, x1, y1, x2, y2, sqrt((x2-x1)*(x2-x1)+(y2-y1)*(y2-y1)) * 100000e0 as len_m from road_segs
+"""
+
+ROAD_LENGTH_BY_CLASS_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select fclass, count(*) as n_roads, sum(length_m) / 1000e0 as length_km, avg(length_m) as mean_m
+from clean_roads group by fclass
+"""
+
+ROAD_BOUNDS_BY_REGION_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select r.region_id, count(c.road_id) as n_roads,
+  min(c.min_x) as min_x, min(c.min_y) as min_y, max(c.max_x) as max_x, max(c.max_y) as max_y,
+  count(case when c.min_x < r.min_x or c.max_x > r.max_x or c.min_y < r.min_y or c.max_y > r.max_y then 1 end)
+    as n_outside
+from road_regions r left join clean_roads c on c.region_id = r.region_id
+group by r.region_id
+"""
+
+FIRST_VERTICES_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select road_id, 0 as seq, xs[1] as x, ys[1] as y from clean_roads
+"""
+
+DUPLICATE_ROAD_GEOMETRIES_SQL = with_ctes(PARSED_ROADS_CTE) + """
+select min(road_id) as first_road_id, count(*)::integer as n_roads, list_sort(list(road_id)) as road_ids,
+  (count(name) = count(*) and min(name) = max(name)) as same_name
+from clean_roads group by xs, ys having count(*) >= 2
+"""
+
+DISTINCT_GEOMETRIES_SQL = with_ctes(PARSED_ROADS_CTE, CLEAN_FIXES_CTE) + """
+select (select count(*) from clean_roads) as n_roads,
+  (select count(*) from (select distinct xs, ys from clean_roads)) as n_distinct_roads,
+  (select count(*) from clean_fixes) as n_fixes,
+  (select count(*) from (select distinct lon, lat from clean_fixes)) as n_distinct_positions
+"""
+
+DATASET_BOUNDS_SQL = with_ctes(PARSED_ROADS_CTE, CLEAN_FIXES_CTE) + """
+select 'roads' as dataset, count(*) as n, min(min_x) as min_x, min(min_y) as min_y, max(max_x) as max_x,
+  max(max_y) as max_y from clean_roads
+union all
+select 'fixes', count(*), min(lon), min(lat), max(lon), max(lat) from clean_fixes
+"""
