@@ -68,3 +68,13 @@ def header_line(prefix: str) -> str:
     """Report header: prefix, ``action`` and the statistic names padded to nine."""
     names = ["mean>2", "std>2", "mean", "std", "min", "max", "count"]
     return prefix + ",action," + ",".join(n.rjust(9) for n in names)
+
+
+def stats_report(samples: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Report lines for samples of one group: ``line`` per key, sorted by the caller.
+
+    ``samples``: one row per sample with a series ``key``, a unique ``order``
+    and a ``value``; keys are padded to the longest key.
+    """
+    stats = series_stats(samples, [key], order, value).withColumn("_group", F.lit(0))
+    return report_lines(stats, "_group", F.col(key)).select("line")
