@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC form of each name (nulls stay null)."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
