@@ -56,6 +56,29 @@ def _clipped_y_range(x_lo: Column, x_hi: Column) -> tuple[Column, Column]:
     return lo, hi
 
 
+def spread_segments(segments: DataFrame) -> DataFrame:
+    """Hash-spread segments over the shuffle partitions before they fan out.
+
+    A segment row is small but becomes several tile or grid rows, so a file
+    split of road lines would leave one task with all of its fan-out. Hashing
+    on the road and the start vertex spreads even the segments of one long
+    road, and is deterministic when a lost task is recomputed.
+    """
+    n = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return segments.repartition(n, "road_id", "x1", "y1")
+
+
+def fanned_out(df: DataFrame) -> DataFrame:
+    """Mark a join side made by exploding rows as a shuffled hash-join build side.
+
+    Catalyst sizes an ``explode`` like its input, so a side that is many times
+    larger than its source file could be picked for a broadcast from that
+    estimate. The hint keeps such sides in a shuffle join; AQE still splits
+    skewed partitions.
+    """
+    return df.hint("shuffle_hash")
+
+
 def segment_tiles(segments: DataFrame, radius: float, tile: float) -> DataFrame:
     """Repeat each segment for every tile of side ``tile`` within ``radius`` of it.
 
@@ -112,14 +135,14 @@ def distance_join(
     radius = float(radius_m) * METRE
     p = points.select(point_id, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
     p = p.withColumn("_tile", point_tile(F.col(x), F.col(y), tile))
-    s = segment_tiles(segments.select("road_id", "x1", "y1", "x2", "y2"), radius, tile)
-    return _refine(p.join(s, "_tile"), point_id, x, y, radius, radius_m)
+    s = segment_tiles(spread_segments(segments.select("road_id", "x1", "y1", "x2", "y2")), radius, tile)
+    return _refine(p.join(fanned_out(s), "_tile"), point_id, x, y, radius, radius_m)
 
 
 def keyed_distance_join(points: DataFrame, segments: DataFrame, radius_m: float, point_id: str, x: str, y: str) -> DataFrame:
     """Join points and segments that already carry a ``_tile`` key from any tiling."""
     radius = float(radius_m) * METRE
-    return _refine(points.join(segments, "_tile"), point_id, x, y, radius, radius_m)
+    return _refine(points.join(fanned_out(segments), "_tile"), point_id, x, y, radius, radius_m)
 
 
 def nested_loop_distance_join(

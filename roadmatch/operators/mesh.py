@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import grid
 from ..functions.geometry import segment_distance
 from ..functions.units import PER_DEGREE_M
-from .distance_join import COVER_EPS, _clipped_y_range
+from .distance_join import COVER_EPS, _clipped_y_range, fanned_out, spread_segments
 
 CONFIG_COLUMNS = ["interval_m", "min_x", "min_y", "max_x", "max_y", "width", "height", "n_grid_points"]
 
@@ -99,7 +99,7 @@ def cover_candidates(segments: DataFrame, config: DataFrame) -> DataFrame:
         F.col("min_x").alias("_mx"), F.col("min_y").alias("_my"), "width", "height",
         (F.col("interval_m") / 100000.0).alias("_i"), "interval_m",
     )
-    s = segments.select("road_id", "x1", "y1", "x2", "y2").crossJoin(F.broadcast(cfg))
+    s = spread_segments(segments.select("road_id", "x1", "y1", "x2", "y2")).crossJoin(F.broadcast(cfg))
     r, eps = F.col("_i"), F.lit(COVER_EPS)
     xa, xb = F.least("x1", "x2"), F.greatest("x1", "x2")
     gx_lo = F.greatest(F.ceil((xa - r - eps - F.col("_mx")) / r), F.lit(0))
@@ -158,7 +158,7 @@ def group_cells(candidates: DataFrame) -> DataFrame:
 
 def lookup(snapped: DataFrame, cells: DataFrame, keep: list[str]) -> DataFrame:
     """Left join of snapped points with the grouped mesh; absent cells give an empty set."""
-    j = snapped.select(*keep, "cell_key").join(cells.select("cell_key", "road_ids"), "cell_key", "left")
+    j = snapped.select(*keep, "cell_key").join(fanned_out(cells.select("cell_key", "road_ids")), "cell_key", "left")
     ids = F.coalesce(F.col("road_ids"), F.array().cast("array<bigint>"))
     return j.select(*keep, "cell_key", F.size(ids).cast("int").alias("n_roads"), ids.alias("road_ids"))
 
