@@ -139,10 +139,11 @@ def distance_join(
     return _refine(p.join(fanned_out(s), "_tile"), point_id, x, y, radius, radius_m)
 
 
-def keyed_distance_join(points: DataFrame, segments: DataFrame, radius_m: float, point_id: str, x: str, y: str) -> DataFrame:
-    """Join points and segments that already carry a ``_tile`` key from any tiling."""
+def keyed_distance_join(points: DataFrame, segments: DataFrame, radius_m: float, point_id: str, x: str, y: str,
+                        keys: tuple[str, ...] = ("_tile",)) -> DataFrame:
+    """Join points and segments that already carry tile keys from any tiling."""
     radius = float(radius_m) * METRE
-    return _refine(points.join(fanned_out(segments), "_tile"), point_id, x, y, radius, radius_m)
+    return _refine(points.join(fanned_out(segments), list(keys)), point_id, x, y, radius, radius_m)
 
 
 def nested_loop_distance_join(
