@@ -175,15 +175,54 @@ def mesh_store(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_I
     return cells.select("cell_key", "n_roads", "road_ids")
 
 
+def changed_road_ids(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids of roads added, deleted or given other vertices: ``road_id``."""
+    b = before.select("road_id", F.col("vertices").alias("_old"))
+    a = after.select("road_id", F.col("vertices").alias("_new"))
+    j = b.join(a, "road_id", "full_outer")
+    return j.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("road_id").distinct()
+
+
+def patched_cells(stored: DataFrame, before: DataFrame, after: DataFrame, config: DataFrame) -> DataFrame:
+    """Stored cells brought up to date on the same grid.
+
+    Only cells that a changed road reaches before or after the edits are
+    rebuilt: their changed roads are dropped and the new cover of the changed
+    roads is added. Every other cell keeps its stored set.
+    """
+    changed = changed_road_ids(before, after)
+    old_cover = mesh.cover_candidates(road_segments(before.join(changed, "road_id", "left_semi")), config)
+    new_cover = mesh.cover_candidates(road_segments(after.join(changed, "road_id", "left_semi")), config)
+    affected = old_cover.select("cell_key").unionByName(new_cover.select("cell_key")).distinct()
+    hit = stored.join(affected, "cell_key", "left_semi")
+    kept_pairs = hit.select("cell_key", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_anti")
+    rebuilt = mesh.group_cells(kept_pairs.unionByName(new_cover.select("cell_key", "road_id")))
+    untouched = stored.join(affected, "cell_key", "left_anti")
+    return untouched.select("cell_key", "n_roads", "road_ids").unionByName(rebuilt)
+
+
 def mesh_refresh_after_edits(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_INTERVAL_M,
                              path: str | None = None) -> DataFrame:
-    """Replace the stored mesh with one built on the roads after the change feed.
+    """Bring the stored mesh up to date with the change feed and store the result.
 
-    The config is recomputed from the edited roads' bounds, so the grid may move;
-    the artefact is rewritten whole and stores the config used.
+    The stored mesh of the roads before the edits is built first if missing.
+    When the edited roads give the same grid config, only the cells the
+    changed roads reach are rebuilt; when the bounds move the grid, the mesh
+    is built again whole. The refreshed artefact keeps the config it used.
     """
+    before = common.roads(spark, data_dir)
+    after = edited_roads(spark, data_dir)
+    base = mesh_artefact_path(spark, data_dir, interval_m)
     path = path or mesh_artefact_path(spark, data_dir, interval_m, edits="applied")
-    build_and_save_mesh(edited_roads(spark, data_dir), interval_m, path, overwrite=True)
+    build_and_save_mesh(before, interval_m, base)
+    stored, stored_cfg, _ = mesh.load_mesh(spark, base)
+    cfg = mesh.mesh_config(after, interval_m).select(*mesh.CONFIG_COLUMNS)
+    same_grid = tuple(stored_cfg.select(*mesh.CONFIG_COLUMNS).first()) == tuple(cfg.first())
+    if same_grid:
+        cells = patched_cells(stored, before, after, cfg)
+        mesh.save_mesh(cells, cfg, road_dictionary_of(after), path, mode="overwrite")
+    else:
+        build_and_save_mesh(after, interval_m, path, overwrite=True)
     cells, _, _ = mesh.load_mesh(spark, path)
     return cells.select("cell_key", "n_roads", "road_ids")
 

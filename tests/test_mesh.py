@@ -125,3 +125,49 @@ def test_mesh_accuracy_law(spark, small_dir):
     r = mesh_jobs.mesh_vs_exact(spark, small_dir).first()
     assert r.n_guaranteed_missing == 0 and r.n_excess == 0
     assert r.n_both + r.n_exact_only == r.n_exact and r.n_both + r.n_mesh_only == r.n_mesh
+
+
+def _with_bounds(roads):
+    xs = F.transform("vertices", lambda p: p["x"])
+    ys = F.transform("vertices", lambda p: p["y"])
+    return roads.select(
+        "*", F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
+        F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"),
+    )
+
+
+def _cells(df):
+    return sorted((r["cell_key"], r["n_roads"], tuple(r["road_ids"])) for r in df.collect())
+
+
+def test_patched_cells_equal_a_rebuild_on_the_same_grid(spark):
+    from roadmatch.plans.mesh_jobs import patched_cells
+
+    schema = "road_id bigint, vertices array<struct<x:double,y:double>>"
+    frame = [(9, [(AX - 200 * M, AY - 200 * M), (AX + 200 * M, AY + 200 * M)])]
+    before = _with_bounds(spark.createDataFrame(frame + [
+        (0, [(AX, AY), (AX + 100 * M, AY)]),                      # kept as it is
+        (1, [(AX, AY + 20 * M), (AX + 80 * M, AY + 20 * M)]),      # moved below
+        (2, [(AX - 50 * M, AY), (AX - 50 * M, AY + 60 * M)]),      # deleted
+    ], schema))
+    after = _with_bounds(spark.createDataFrame(frame + [
+        (0, [(AX, AY), (AX + 100 * M, AY)]),
+        (1, [(AX, AY - 30 * M), (AX + 80 * M, AY - 30 * M)]),
+        (3, [(AX + 10 * M, AY + 40 * M), (AX + 10 * M, AY + 90 * M)]),  # added
+    ], schema))
+    cfg = mesh.mesh_config(before, 10.0)
+    assert tuple(cfg.first()) == tuple(mesh.mesh_config(after, 10.0).first())
+    stored = mesh.group_cells(mesh.cover_candidates(explode_segments(before, keep=["road_id"]), cfg))
+    rebuilt = mesh.group_cells(mesh.cover_candidates(explode_segments(after, keep=["road_id"]), cfg))
+    got = patched_cells(stored, before, after, cfg)
+    assert _cells(got) == _cells(rebuilt)
+    assert all(2 not in ids for _, _, ids in _cells(got))
+
+
+def test_refresh_after_edits_equals_a_build_on_edited_roads(spark, small_dir):
+    from roadmatch.plans import mesh_jobs
+    from roadmatch.plans.matching import edited_roads
+
+    got = mesh_jobs.mesh_refresh_after_edits(spark, small_dir)
+    cand, _ = mesh_jobs._candidates(edited_roads(spark, small_dir), 10.0)
+    assert _cells(got) == _cells(mesh.group_cells(cand))
