@@ -12,7 +12,8 @@ So sets are compared only if they share the content of a segment, and then exact
 4. A node that shares too few of its segments with any other can't have a partner and is
    dropped. The rest keep only as many of their rarest segments as any partner must meet.
 5. Candidates are verified with their full sets, first against one likely partner each. Pairs
-   within a component found so far need no test; all others are tested.
+   within a component found so far need no test; all others are tested, one by one if they are
+   few and else as blocks of sets.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ SHINGLE_WORDS = 5
 SEGMENT_SHINGLES = 2.2
 #: Documents to look up, by 64-bit keys, that are sent to every task; more of them are joined by a shuffle.
 BROADCAST_ROWS = 1 << 21
+#: Candidate pairs for each entry above which whole blocks of sets are compared instead of single pairs.
+PAIRS_PER_ENTRY = 2
+#: Sets in a block, about, and shingles in it.
+BLOCK_NODES, BLOCK_SHINGLES = 256, 1 << 19
 _LEVELS = 24
 
 
@@ -256,6 +261,73 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(verify, "a long, b long")
 
 
+def compare_blocks(left: list[dict], right: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join components of two blocks of sets, no more than are needed for that.
+
+    Intersections are counted for all pairs at once, as products of incidence matrices over
+    slices of the shingles that occur on both sides.
+    """
+    shingles, owners = [], []
+    for block in (left, right):
+        own = [np.frombuffer(x["shingles"], np.uint64) for x in block]
+        shingles.append(np.concatenate(own))
+        owners.append(np.repeat(np.arange(len(own)), [len(x) for x in own]))
+    common = np.intersect1d(*shingles)
+    places = [np.searchsorted(common, x) for x in shingles]
+    held = [np.append(common, 0)[at] == x if len(common) else np.zeros(len(x), bool) for at, x in zip(places, shingles)]
+    order = [np.flatnonzero(h)[np.argsort(at[h])] for at, h in zip(places, held)]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), 4096):
+        parts = []
+        for at, owner, by, block in zip(places, owners, order, (left, right)):
+            own = by[slice(*np.searchsorted(at[by], [start, start + 4096]))]
+            parts.append(np.zeros((len(block), 4096), np.float32))
+            parts[-1][owner[own], at[own] - start] = 1
+        shared += parts[0] @ parts[1].T
+    sizes = [np.array([len(x["shingles"]) // 8 for x in block]) for block in (left, right)]
+    apart = np.array([x["component"] for x in left])[:, None] != np.array([x["component"] for x in right])
+    linked = apart & (100 * shared.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - shared.astype(np.int64)))
+    joined: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := joined.get(x, x)) != x:
+            x = up
+        return x
+
+    for x, y in np.argwhere(linked).tolist():
+        one, other = root(left[x]["component"]), root(right[y]["component"])
+        if one != other:
+            joined[max(one, other)] = min(one, other)
+            yield left[x]["node"], right[y]["node"]
+
+
+def links_within_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components of nodes that share contents, by comparing whole blocks of sets.
+
+    Nodes that contents tie together make a group, and a group is cut into blocks of bounded
+    size. Each two blocks of a group meet in one task, so that rows grow with blocks, not pairs.
+    """
+    lowest = mixed.groupBy("content").agg(F.min("node").alias("b"))
+    groups = connect(mixed.join(lowest, "content").select(F.col("node").alias("a"), "b")).withColumnRenamed("component", "group")
+    members = groups.join(mixed.select("node", "component", "n").distinct(), "node")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    members = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).join(sets, "node")
+    packed = members.groupBy("group", "blocks", "block").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("sets"))
+    packed = checkpoint(packed)
+    others = F.explode(F.sequence("block", F.col("blocks") - 1))
+    left = packed.select("group", F.col("block").alias("own"), others.alias("block"), F.col("sets").alias("left"))
+    met = left.join(packed.select("group", "block", F.col("sets").alias("right")), ["group", "block"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column(0), batch.column(1)):
+                pairs = np.array(list(compare_blocks(left.as_py(), right.as_py(), percent)), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return met.repartition("group", "own", "block").select("left", "right").mapInArrow(compare, "a long, b long")
+
+
 def link_nodes(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all nodes that are linked with another.
 
@@ -265,23 +337,28 @@ def link_nodes(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     entries = checkpoint(entries.join(sizes, "node"))
     close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
-    # the smallest node of each content is tried by the others: each node tries the one that it meets most often
+    # each node tries the smallest node of its contents that it meets most often
     first = entries.groupBy("content").agg(F.min(F.struct("node", "n")).alias("first"))
     met = entries.join(first, "content").filter((F.col("node") != F.col("first.node")) & close(F.col("n"), F.col("first.n")))
     met = met.groupBy("node", F.col("first.node").alias("other")).agg(F.count("*").alias("times"))
-    tried = checkpoint(met.groupBy(F.col("node").alias("a")).agg(F.max_by("other", F.struct("times", "other")).alias("b")))
+    tried = met.groupBy(F.col("node").alias("a")).agg(F.max_by("other", F.struct("times", "other")).alias("b"))
     links = checkpoint(verified(tried, sets, percent))
 
-    # what is left: pairs that share a content but no component; most of a content's nodes are in its main component
+    # what is left are pairs that share a content but no component; most nodes of a content are in its main component
     component = F.coalesce("component", "node").alias("component")
     placed = checkpoint(entries.join(connect(links), "node", "left").select("content", "node", "n", component))
-    main = placed.groupBy("content").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = placed.join(main.filter("low <> high").select("content", "main"), "content")
+    parts = placed.groupBy("content", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("content").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("parts")
+    )
+    mixed = checkpoint(placed.join(main.filter("parts > 1"), "content"))
+    n_pairs = mixed.filter("component <> main").agg(F.sum("all")).first()[0] or 0
+    if n_pairs > PAIRS_PER_ENTRY * entries.count():
+        return connect(links.unionByName(links_within_groups(mixed, sets, percent)))
     x, y = mixed.filter("component <> main").alias("x"), mixed.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & close(F.col("x.n"), F.col("y.n"))
     rest = x.join(y, (F.col("x.content") == F.col("y.content")) & apart)
     rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    rest = rest.join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     return connect(links.unionByName(verified(rest, sets, percent)))
 
 
