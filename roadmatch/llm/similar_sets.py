@@ -40,7 +40,7 @@ BROADCAST_ROWS = 1 << 21
 #: Candidate pairs for each entry above which whole blocks of sets are compared instead of single pairs.
 PAIRS_PER_ENTRY = 2
 #: Sets in a block, about, and shingles in it.
-BLOCK_NODES, BLOCK_SHINGLES = 256, 1 << 19
+BLOCK_NODES, BLOCK_SHINGLES = 512, 1 << 19
 _LEVELS = 24
 
 
@@ -316,7 +316,7 @@ def links_within_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> Data
     packed = members.groupBy("group", "blocks", "block").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("sets"))
     packed = checkpoint(packed)
     others = F.explode(F.sequence("block", F.col("blocks") - 1))
-    left = packed.select("group", F.col("block").alias("own"), others.alias("block"), F.col("sets").alias("left"))
+    left = packed.select("group", others.alias("block"), F.col("sets").alias("left"))
     met = left.join(packed.select("group", "block", F.col("sets").alias("right")), ["group", "block"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,7 +325,7 @@ def links_within_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> Data
                 pairs = np.array(list(compare_blocks(left.as_py(), right.as_py(), percent)), np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return met.repartition("group", "own", "block").select("left", "right").mapInArrow(compare, "a long, b long")
+    return met.select("left", "right").mapInArrow(compare, "a long, b long")
 
 
 def link_nodes(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
