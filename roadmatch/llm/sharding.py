@@ -42,7 +42,8 @@ def shard_by_size(docs: DataFrame, shards: int, ranges: int | None = None, doc_i
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text, none if it is null, plus 8),
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (from 0, gapless in its shard). Repeated
-    rows and null ids are dealt like any other; other columns are ignored; an empty table gives
+    rows and null ids are dealt like any other; a document larger than a shard's share leaves the
+    next shard short or empty; other columns are ignored; an empty table gives
     no rows.
     """
     spark = docs.sparkSession
