@@ -29,7 +29,7 @@ from ..functions.units import METRE
 from ..sources.roads import road_segments
 from . import common
 from .mesh_jobs import build_and_save_mesh, lookup_fixes, mesh_artefact_path
-from .samples import DEFAULT_SEED, points_from_roads, sample_road_rows
+from .samples import DEFAULT_SEED, points_from_roads, roads_for_points, sample_road_rows
 
 LOG_SCHEMA = "log_line bigint, file_path string, line string"
 
@@ -73,7 +73,7 @@ def _thousands(n: int) -> str:
 def _inputs(spark: SparkSession, data_dir: str, road_count: int, point_count: int, seed: int):
     roads = common.roads(spark, data_dir)
     picked = sample_road_rows(roads, road_count, seed) if road_count > 0 else roads
-    points = points_from_roads(sample_road_rows(roads, point_count, seed), 1, 1.96, seed)
+    points = points_from_roads(roads_for_points(roads, point_count, 1, seed), 1, 1.96, seed)
     return picked, points
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import mesh
 from ..operators.dictionary import dense_ids
-from ..session import artefact_path
+from ..session import artefact_path, source_name
 from ..sources.roads import road_segments
 from ..sources.sql import CLEAN_FIXES_CTE, PARSED_ROADS_CTE, with_ctes
 from . import common
@@ -150,7 +150,7 @@ def edit_name_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def mesh_artefact_path(spark: SparkSession, source: str, interval_m: float, **sample) -> str:
     """Artefact path keyed by source, interval and any sample parameters."""
     key = [f"interval_m={float(interval_m):g}"] + [f"{k}={v}" for k, v in sorted(sample.items())]
-    src = source.rstrip("/").replace("/", "_").replace(":", "_").strip("_")
+    src = source_name(source)
     return artefact_path(spark, "mesh", src, *key)
 
 

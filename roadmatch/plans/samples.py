@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sampling import noisy_points, sample_by_key, sample_wanted
-from ..session import artefact_path
+from ..session import artefact_path, source_name
 from . import common
 from .road_reports import geometry_key
 
 DEFAULT_SEED = 13
+# Added to the seed when roads are drawn for points, so that the draw isn't that of the road sample.
+POINT_DRAW = 1_000_003
 # Share of all roads kept by the preparation job: 100,000 of 265,000.
 PREPARE_ROAD_FRACTION = 100000 / 265000
 
 
+def roads_for_points(roads: DataFrame, n_points: int, per_road: int, seed: int) -> DataFrame:
+    """A sample of roads to take ``n_points`` from, drawn apart from any road sample of the same seed."""
+    n_roads = -(-int(n_points) // max(int(per_road), 1))
+    return sample_wanted(roads, "road_id", n_roads, seed + POINT_DRAW)
+
+
 def sample_road_rows(roads: DataFrame, n_wanted: int, seed: int) -> DataFrame:
     return sample_wanted(roads, "road_id", n_wanted, seed)
 
@@ -36,8 +44,7 @@ def points_from_roads(roads: DataFrame, per_road: int, conf95_m: float, seed: in
 def sample_gps_points(spark: SparkSession, data_dir: str, n_points: int = 1000, per_road: int = 1,
                       conf95_m: float = 1.96, seed: int = DEFAULT_SEED) -> DataFrame:
     """Synthetic noisy GPS points from the first vertices of sampled roads."""
-    n_roads = int(n_points) // max(int(per_road), 1)
-    picked = sample_road_rows(common.roads(spark, data_dir), n_roads, seed)
+    picked = roads_for_points(common.roads(spark, data_dir), n_points, per_road, seed)
     return points_from_roads(picked, per_road, conf95_m, seed)
 
 
@@ -54,15 +61,14 @@ def prepare_samples(spark: SparkSession, data_dir: str, road_fraction: float = P
     stored road sample, not from all roads.
     """
     out = out or artefact_path(
-        spark, "samples", data_dir.rstrip("/").replace("/", "_").strip("_"),
+        spark, "samples", source_name(data_dir),
         f"fraction={road_fraction:.6f}", f"points={n_points}", f"per_road={per_road}",
         f"conf95={conf95_m:g}", f"seed={seed}",
     )
     roads = common.roads(spark, data_dir).select("road_id", "vertices", "n_vertices")
     _write_unless_present(sample_by_key(roads, "road_id", min(1.0, float(road_fraction)), seed), f"{out}/roads")
     stored_roads = spark.read.parquet(f"{out}/roads")
-    n_pick = int(n_points) // max(int(per_road), 1)
-    picked = sample_road_rows(stored_roads, n_pick, seed)
+    picked = roads_for_points(stored_roads, n_points, per_road, seed)
     _write_unless_present(points_from_roads(picked, per_road, conf95_m, seed), f"{out}/points")
     r = spark.read.parquet(f"{out}/roads").agg(
         F.count(F.lit(1)).alias("n_roads"), F.countDistinct(geometry_key(F.col("vertices"))).alias("n_distinct_roads")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,6 +37,12 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def source_name(data_dir: str) -> str:
+    """A folder name for artefacts made from a data folder: readable, and different for different paths."""
+    path = data_dir.rstrip("/")
+    return f"{path.replace('/', '_').replace(':', '_').strip('_')}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 def artefact_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder for artefacts of a named job."""
     return "/".join([shared_dir(spark), "roadmatch", *parts])

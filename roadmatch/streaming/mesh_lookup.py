@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import mesh
 from ..plans import common as plan_inputs
 from ..plans.mesh_jobs import build_and_save_mesh, lookup_fixes, mesh_artefact_path
-from ..session import artefact_path
+from ..session import artefact_path, source_name
 from ..sources.fixes import classify_fixes
 from ..sources.tables import read_table, table_path
 from .common import batch_path, read_batches, read_stream, run_until_drained
@@ -47,7 +47,7 @@ def fix_stream_mesh_lookup(spark: SparkSession, data_dir: str, interval_m: float
     mesh_path = mesh_artefact_path(spark, data_dir, interval_m)
     build_and_save_mesh(plan_inputs.roads(spark, data_dir), interval_m, mesh_path)
     out_dir = out_dir or artefact_path(
-        spark, "stream", "lookups", data_dir.strip("/").replace("/", "_"), f"interval_m={float(interval_m):g}"
+        spark, "stream", "lookups", source_name(data_dir), f"interval_m={float(interval_m):g}"
     )
     regions = read_table(spark, data_dir, "road_regions")
     return lookup_fix_stream(spark, table_path(data_dir, "gps_fixes"), regions, mesh_path, f"{out_dir}/table",

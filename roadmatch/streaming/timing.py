@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.timing import STAT_COLUMNS
-from ..session import artefact_path
+from ..session import artefact_path, source_name
 from ..sources import run_log as log_source
 from ..sources.tables import table_path
 from .common import batch_path, latest_batch, read_stream, run_until_drained
@@ -150,5 +150,5 @@ def stream_timing_stats(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 def timing_stats_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Timing statistics kept current while result lines arrive as a stream."""
-    out_dir = out_dir or artefact_path(spark, "stream", "timing", data_dir.strip("/").replace("/", "_"))
+    out_dir = out_dir or artefact_path(spark, "stream", "timing", source_name(data_dir))
     return stream_timing_stats(spark, table_path(data_dir, "run_log"), f"{out_dir}/table", f"{out_dir}/checkpoint")
