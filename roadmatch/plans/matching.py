@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.edits import edited_road_lines
-from ..sources.fixes import region_rows
+from ..sources.regions import region_of, with_boxes
 from ..sources.roads import clean_roads
 from ..sources.sql import CLEAN_FIXES_CTE, MATCH_PAIRS_CTE, PARSED_ROADS_CTE, with_ctes
 from ..sources.tables import read_table
@@ -39,7 +39,7 @@ def roads_per_fix(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_
 
     A fix only has the roads of its neighbourhood, so each group is small.
     """
-    return roads_per_fix_from_pairs(match_fixes_to_roads(spark, data_dir, radius_m))
+    return roads_per_fix_from_pairs(match_pairs(common.fixes(spark, data_dir), common.roads(spark, data_dir), radius_m))
 
 
 def matched_fixes(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
@@ -120,16 +120,6 @@ def device_match_rate(spark: SparkSession, data_dir: str, radius_m: float = DEFA
     return g.withColumn("match_share", F.col("n_matched") / F.col("n_fixes"))
 
 
-def region_of(regions: DataFrame, lon: F.Column, lat: F.Column) -> F.Column:
-    """Region id of the half-open box ``min <= v < max`` holding the point, else null."""
-    rows = region_rows(regions)
-    expr = F.lit(None).cast("long")
-    for r in sorted(rows, key=lambda r: r.region_id, reverse=True):
-        inside = (lon >= r.min_x) & (lon < r.max_x) & (lat >= r.min_y) & (lat < r.max_y)
-        expr = F.when(inside, F.lit(r.region_id)).otherwise(expr)
-    return expr
-
-
 def region_match_summary(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Per extract region: roads, road length, fixes inside its box and how many matched."""
     reg = common.regions(spark, data_dir)
@@ -141,7 +131,8 @@ def region_match_summary(spark: SparkSession, data_dir: str, radius_m: float = D
     )
     flagged = _matched_flag(fx.select("fix_id", "lon", "lat"), pairs)
     fix_stats = (
-        flagged.withColumn("region_id", region_of(reg, F.col("lon"), F.col("lat")))
+        with_boxes(flagged, reg, "lon", "lat")
+        .withColumn("region_id", region_of(F.col("boxes"), F.col("lon"), F.col("lat")))
         .where(F.col("region_id").isNotNull())
         .groupBy("region_id")
         .agg(F.count(F.lit(1)).alias("n_fixes"), F.sum("matched").cast("long").alias("n_matched"))

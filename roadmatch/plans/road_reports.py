@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_name
 from ..sources import roads as road_source
-from ..sources.fixes import region_rows
 from ..sources.sql import CLEAN_FIXES_CTE, PARSED_ROADS_CTE, with_ctes
 from ..sources.tables import read_table
 from . import common
@@ -33,13 +32,12 @@ def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_bounds_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract region: count and bounds of its clean roads and how many leave its box."""
     reg = common.regions(spark, data_dir)
-    region_rows(reg)
     box = reg.select(
         "region_id", F.col("min_x").alias("rx0"), F.col("min_y").alias("ry0"),
         F.col("max_x").alias("rx1"), F.col("max_y").alias("ry1"),
     )
     rd = common.roads(spark, data_dir).select("road_id", "region_id", "min_x", "min_y", "max_x", "max_y")
-    j = rd.join(F.broadcast(box), "region_id", "left")
+    j = rd.join(box, "region_id", "left")
     outside = (
         (F.col("min_x") < F.col("rx0")) | (F.col("max_x") > F.col("rx1"))
         | (F.col("min_y") < F.col("ry0")) | (F.col("max_y") > F.col("ry1"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .regions import in_any_box, with_boxes
 from .tables import read_table
 
 FIX_COLUMNS = [
@@ -15,8 +14,6 @@ FIX_COLUMNS = [
 ]
 # Widening of every extract region box, in degrees, before a fix counts as off the extent.
 EXTENT_MARGIN = 0.05
-# Most region boxes turned into one literal predicate.
-MAX_REGION_BOXES = 256
 
 
 def earliest_copy(fixes: DataFrame) -> DataFrame:
@@ -31,45 +28,27 @@ def earliest_copy(fixes: DataFrame) -> DataFrame:
     return fixes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def region_rows(regions: DataFrame) -> list:
-    """The rows of the small region dimension table, after checking its size."""
-    rows = regions.select("region_id", "min_x", "min_y", "max_x", "max_y").limit(MAX_REGION_BOXES + 1).collect()
-    if len(rows) > MAX_REGION_BOXES:
-        raise ValueError(f"more than {MAX_REGION_BOXES} region boxes")
-    return rows
-
-
-def region_boxes_predicate(regions: DataFrame, lon: Column, lat: Column, margin: float = EXTENT_MARGIN) -> Column:
-    """True when ``(lon, lat)`` lies in at least one region box widened by ``margin``.
-
-    The region table is a small dimension table; its size is checked before
-    its boxes become one literal predicate that whole-stage codegen compiles.
-    """
-    rows = region_rows(regions)
-    if not rows:
-        return F.lit(False)
-    terms = [
-        lon.between(r.min_x - margin, r.max_x + margin) & lat.between(r.min_y - margin, r.max_y + margin)
-        for r in rows
-    ]
-    return reduce(lambda a, b: a | b, terms)
-
-
-def fix_reject_reason(regions: DataFrame) -> Column:
+def fix_reject_reason() -> Column:
+    """First failing check of a fix that carries the region ``boxes`` near it, null when it is usable."""
     lon, lat = F.col("lon"), F.col("lat")
     return (
         F.when(lon.isNull() | lat.isNull(), F.lit("missing"))
         .when((F.abs(lon) > 180) | (F.abs(lat) > 90), F.lit("out_of_range"))
-        .when(~region_boxes_predicate(regions, lon, lat), F.lit("off_extent"))
+        .when(~in_any_box(F.col("boxes"), lon, lat), F.lit("off_extent"))
     )
 
 
+def with_reject_reason(fixes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Single copies of fixes with the provider normalised and ``reject_reason`` added."""
+    near = with_boxes(fixes, regions, "lon", "lat", EXTENT_MARGIN)
+    return near.withColumn("provider", F.lower(F.regexp_replace("provider", r"^\s+|\s+$", ""))).withColumn(
+        "reject_reason", fix_reject_reason()
+    ).drop("boxes")
+
+
 def classify_fixes(fixes: DataFrame, regions: DataFrame) -> DataFrame:
     """Earliest copy per fix id, provider normalised, ``reject_reason`` added."""
-    one = earliest_copy(fixes)
-    return one.withColumn("provider", F.lower(F.regexp_replace("provider", r"^\s+|\s+$", ""))).withColumn(
-        "reject_reason", fix_reject_reason(regions)
-    )
+    return with_reject_reason(earliest_copy(fixes), regions)
 
 
 def clean_fixes(fixes: DataFrame, regions: DataFrame) -> DataFrame:
