@@ -1,12 +1,14 @@
 """Streaming jobs: many micro-batches, a stop and a restart, and a replayed batch, against the batch jobs."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadmatch.plans import edit_jobs, fix_reports, mesh_jobs, run_reports
+from roadmatch.sources import fixes as fix_source
 from roadmatch.sources.tables import read_table
 from roadmatch.streaming import edits as edit_stream
 from roadmatch.streaming import fixes as fix_stream
@@ -54,19 +56,42 @@ def test_fix_stream_with_restart_equals_batch(spark, small_dir, scratch):
     got = fix_stream.ingest_fix_stream(spark, feed, regions, out, ck, max_files_per_trigger=1)
     expected = fix_reports.gps_fixes_clean(spark, small_dir)
     assert _rows(got, expected.columns) == _rows(expected)
-    assert len(os.listdir(f"{out}/clean")) >= 5
+    assert len([x for x in os.listdir(out) if x.startswith("batch_id=")]) >= 5
+
+
+@pytest.mark.parametrize("late_copy_last", [True, False])
+def test_earliest_received_copy_decides_across_batches(spark, scratch, late_copy_last):
+    # Fixes made up for this test: copies of one fix at different positions, usable or not.
+    schema = ("fix_id long, device_id long, recorded_at timestamp, received_at timestamp, lon double, lat double, "
+              "accuracy_m double, speed_kmh double, heading_deg int, provider string")
+
+    def fix(fix_id, minute, lon):
+        return (fix_id, 1, datetime(2026, 3, 2), datetime(2026, 3, 2, 1, minute), lon, 51.0, 5.0, None, None, " GPS")
+
+    early = [fix(1, 0, 16.1), fix(2, 0, None), fix(3, 0, 16.3)]
+    late = [fix(1, 9, 16.9), fix(2, 9, 16.9), fix(3, 9, 0.0), fix(4, 9, 16.4)]
+    regions = spark.createDataFrame([(1, 16.0, 50.0, 17.0, 52.0)], "region_id long, min_x double, min_y double, max_x double, max_y double")
+    feed, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck"
+    for rows in (early, late) if late_copy_last else (late, early):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        got = fix_stream.ingest_fix_stream(spark, feed, regions, out, ck)
+    batch = fix_source.clean_fixes(spark.read.parquet(feed), regions)
+    assert _rows(got) == _rows(batch, got.columns)
+    assert {r.fix_id: (r.lon, r.provider) for r in got.collect()} == {1: (16.1, "gps"), 3: (16.3, "gps"), 4: (16.4, "gps")}
+    assert [tuple(r) for r in fix_stream.rejected_fix_table(spark, out).collect()] == [(2, 1, "missing")]
 
 
 def test_fix_batch_replay_changes_nothing(spark, small_dir, scratch):
-    raw = read_table(spark, small_dir, "gps_fixes")
+    copies = fix_stream.earliest_copies(read_table(spark, small_dir, "gps_fixes"))
     regions = read_table(spark, small_dir, "road_regions")
     out = f"{scratch}/out"
-    fix_stream.write_fix_batch(raw, 0, regions, out)
-    first = _rows(spark.read.parquet(f"{out}/clean"))
-    fix_stream.write_fix_batch(raw, 0, regions, out)
-    assert _rows(spark.read.parquet(f"{out}/clean")) == first
-    fix_stream.write_fix_batch(raw, 1, regions, out)
-    assert spark.read.parquet(f"{out}/clean").where("batch_id = 1").count() == 0
+    fix_stream.write_fix_batch(copies, 0, regions, out)
+    first, stored = _rows(fix_stream.clean_fix_table(spark, out)), spark.read.parquet(out).count()
+    fix_stream.write_fix_batch(copies, 0, regions, out)
+    assert _rows(fix_stream.clean_fix_table(spark, out)) == first
+    assert spark.read.parquet(out).count() == stored
+    fix_stream.write_fix_batch(copies, 1, regions, out)
+    assert _rows(fix_stream.clean_fix_table(spark, out)) == first
 
 
 def test_edit_stream_with_restart_equals_batch(spark, small_dir, scratch):
