@@ -128,3 +128,9 @@ def test_str_tiles_balance(spark):
         per_slice.setdefault(r.slice, []).append(r)
     spans = sorted((min(r.x_lo for r in v), max(r.x_hi for r in v)) for v in per_slice.values())
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_quadtree_of_no_points_has_no_tiles(spark):
+    from roadmatch.operators.tiling import quadtree_tiles
+
+    assert quadtree_tiles(spark.createDataFrame([], "x double, y double"), "x", "y").count() == 0
