@@ -8,6 +8,8 @@ equi-join of snapped points against that table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from ..functions.units import PER_DEGREE_M
 from .distance_join import COVER_EPS, _clipped_y_range, fanned_out, spread_segments
 
 CONFIG_COLUMNS = ["interval_m", "min_x", "min_y", "max_x", "max_y", "width", "height", "n_grid_points"]
+VERSION_SCHEMA = "number long, folder string"
 
 
 def mesh_config(roads: DataFrame, interval_m: float) -> DataFrame:
@@ -193,31 +196,57 @@ def mesh_stats_text(stats: DataFrame) -> DataFrame:
     )
 
 
-def save_mesh(cells: DataFrame, config: DataFrame, dictionary: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one mesh artefact: ``cells/`` clustered by key, ``config/``, ``road_ids/``."""
-    cells.repartitionByRange("cell_key").sortWithinPartitions("cell_key").write.mode(mode).parquet(f"{path}/cells")
-    config.coalesce(1).write.mode(mode).parquet(f"{path}/config")
-    dictionary.write.mode(mode).parquet(f"{path}/road_ids")
+def road_shapes(roads: DataFrame) -> DataFrame:
+    """``road_id`` and a hash of its vertices, by which a stored mesh knows the roads that it was built from."""
+    return roads.select("road_id", F.xxhash64("vertices").alias("shape"))
+
+
+def save_mesh(cells: DataFrame, config: DataFrame, dictionary: DataFrame, path: str, shapes: DataFrame | None = None) -> None:
+    """Write a new version of a mesh artefact, then make it the one that is loaded.
+
+    A version has ``cells/`` clustered by key, ``config/``, ``road_ids/`` and, for a mesh that is
+    to be refreshed later, ``shapes/``. Its number is added to ``versions/`` last, so a write that
+    stops midway leaves the old version in use, and readers of the old one keep their files.
+    """
+    number = (_newest_version(cells.sparkSession, path) or (0, ""))[0] + 1
+    folder = f"version-{number}-{uuid.uuid4().hex}"
+    cells.repartitionByRange("cell_key").sortWithinPartitions("cell_key").write.parquet(f"{path}/{folder}/cells")
+    config.coalesce(1).write.parquet(f"{path}/{folder}/config")
+    dictionary.write.parquet(f"{path}/{folder}/road_ids")
+    if shapes is not None:
+        shapes.write.parquet(f"{path}/{folder}/shapes")
+    made = cells.sparkSession.createDataFrame([(number, folder)], VERSION_SCHEMA)
+    made.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def _newest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    try:
+        versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    row = versions.agg(F.max(F.struct("number", "folder")).alias("newest")).first()
+    return row.newest and tuple(row.newest)
+
+
+def _loaded(spark: SparkSession, path: str, *parts: str) -> list[DataFrame]:
+    version = _newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no mesh is stored at {path}")
+    return [spark.read.parquet(f"{path}/{version[1]}/{part}") for part in parts]
 
 
 def load_mesh(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Read a mesh artefact back: ``(cells, config, road_ids)``."""
-    return (
-        spark.read.parquet(f"{path}/cells"),
-        spark.read.parquet(f"{path}/config"),
-        spark.read.parquet(f"{path}/road_ids"),
-    )
+    """Read the newest version of a mesh artefact: ``(cells, config, road_ids)``."""
+    return tuple(_loaded(spark, path, "cells", "config", "road_ids"))
 
 
-def mesh_exists(spark: SparkSession, path: str) -> bool:
-    """True when the artefact's last part (the dictionary) was written.
+def load_shapes(spark: SparkSession, path: str) -> DataFrame:
+    """The roads that the newest version of a mesh was built from: ``road_id, shape``."""
+    return _loaded(spark, path, "shapes")[0]
 
-    :func:`save_mesh` writes the dictionary last, so its presence means the
-    cells and the config are complete too.
-    """
-    try:
-        spark.read.parquet(f"{path}/road_ids").schema
-    except AnalysisException:
-        return False
-    return True
 
+def mesh_exists(spark: SparkSession, path: str) -> bool:
+    """True when a whole version of the artefact is stored."""
+    return _newest_version(spark, path) is not None

@@ -13,6 +13,12 @@ DEFAULT_RADIUS_M = 10.0
 DEFAULT_INTERVAL_M = 10.0
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a result as a Parquet table and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_roads(spark, data_dir)
 

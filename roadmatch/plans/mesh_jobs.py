@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ..operators import mesh
 from ..operators.dictionary import dense_ids
-from ..session import artefact_path, source_name
+from ..session import artefact_path, checkpoint, fresh_path, source_name
 from ..sources.roads import road_segments
 from ..sources.sql import CLEAN_FIXES_CTE, PARSED_ROADS_CTE, with_ctes
+from ..sources.tables import files_state, read_table
 from . import common
 from .common import DEFAULT_INTERVAL_M, DEFAULT_RADIUS_M, match_pairs
 from .matching import edited_roads
@@ -47,10 +48,10 @@ def _candidates(roads: DataFrame, interval_m: float, strategy: str = "cover") ->
 
 
 def mesh_cells(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_INTERVAL_M,
-               strategy: str = "cover") -> DataFrame:
-    """Every (grid point, road) pair within one interval: ``cell_key, gx, gy, road_id``."""
+               strategy: str = "cover", out: str | None = None) -> DataFrame:
+    """Every (grid point, road) pair within one interval, written as a table at ``out``: ``cell_key, gx, gy, road_id``."""
     cand, _ = _candidates(common.roads(spark, data_dir), interval_m, strategy)
-    return mesh.mesh_cells(cand)
+    return common.written(mesh.mesh_cells(cand), out or fresh_path(spark, "mesh_cells"))
 
 
 def mesh_cells_grouped(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_INTERVAL_M,
@@ -79,10 +80,11 @@ def lookup_fixes(fixes: DataFrame, cells: DataFrame, config: DataFrame) -> DataF
 
 
 def mesh_lookup(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_INTERVAL_M) -> DataFrame:
-    """Every clean fix matched through the mesh: the road set of its nearest grid point."""
-    rd = common.roads(spark, data_dir)
-    cand, cfg = _candidates(rd, interval_m)
-    return lookup_fixes(common.fixes(spark, data_dir), mesh.group_cells(cand), cfg)
+    """Every clean fix matched through the stored mesh, built first if missing: the road set of its nearest grid point."""
+    path = mesh_artefact_path(spark, data_dir, interval_m)
+    build_and_save_mesh(common.roads(spark, data_dir), interval_m, path)
+    cells, config, _ = mesh.load_mesh(spark, path)
+    return lookup_fixes(common.fixes(spark, data_dir), cells, config)
 
 
 def mesh_pairs(lookups: DataFrame) -> DataFrame:
@@ -139,8 +141,6 @@ def road_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_name_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in road edits resolved to dictionary ids; -1 for names the dictionary lacks."""
-    from ..sources.tables import read_table
-
     d = road_dictionary(spark, data_dir)
     e = read_table(spark, data_dir, "road_edits").where(F.col("name").isNotNull()).select("edit_id", "name")
     j = e.join(d.select("name", "name_id"), "name", "left")
@@ -148,10 +148,13 @@ def edit_name_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mesh_artefact_path(spark: SparkSession, source: str, interval_m: float, **sample) -> str:
-    """Artefact path keyed by source, interval and any sample parameters."""
+    """Artefact path keyed by source, interval and any sample parameters.
+
+    The source counts with the state of its road files, so that roads written anew get a new mesh.
+    """
+    state = f"roads={files_state(read_table(spark, source, 'road_lines'))}"
     key = [f"interval_m={float(interval_m):g}"] + [f"{k}={v}" for k, v in sorted(sample.items())]
-    src = source_name(source)
-    return artefact_path(spark, "mesh", src, *key)
+    return artefact_path(spark, "mesh", source_name(source), state, *key)
 
 
 def build_and_save_mesh(roads: DataFrame, interval_m: float, path: str, overwrite: bool = False) -> bool:
@@ -161,7 +164,7 @@ def build_and_save_mesh(roads: DataFrame, interval_m: float, path: str, overwrit
         return False
     cand, cfg = _candidates(roads, interval_m)
     mesh.save_mesh(
-        mesh.group_cells(cand), cfg.select(*mesh.CONFIG_COLUMNS), road_dictionary_of(roads), path, mode="overwrite"
+        mesh.group_cells(cand), cfg.select(*mesh.CONFIG_COLUMNS), road_dictionary_of(roads), path, mesh.road_shapes(roads)
     )
     return True
 
@@ -175,54 +178,53 @@ def mesh_store(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_I
     return cells.select("cell_key", "n_roads", "road_ids")
 
 
-def changed_road_ids(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Ids of roads added, deleted or given other vertices: ``road_id``."""
-    b = before.select("road_id", F.col("vertices").alias("_old"))
-    a = after.select("road_id", F.col("vertices").alias("_new"))
-    j = b.join(a, "road_id", "full_outer")
-    return j.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("road_id").distinct()
-
-
-def patched_cells(stored: DataFrame, before: DataFrame, after: DataFrame, config: DataFrame) -> DataFrame:
+def patched_cells(stored: DataFrame, changed: DataFrame, roads: DataFrame, config: DataFrame) -> DataFrame:
     """Stored cells brought up to date on the same grid.
 
-    Only cells that a changed road reaches before or after the edits are
-    rebuilt: their changed roads are dropped and the new cover of the changed
-    roads is added. Every other cell keeps its stored set.
+    Only cells that hold a changed road, or that one reaches now, are rebuilt: their changed roads
+    are dropped and the cover of the changed roads as they are now is added. Every other cell
+    keeps its stored set.
     """
-    changed = changed_road_ids(before, after)
-    old_cover = mesh.cover_candidates(road_segments(before.join(changed, "road_id", "left_semi")), config)
-    new_cover = mesh.cover_candidates(road_segments(after.join(changed, "road_id", "left_semi")), config)
-    affected = old_cover.select("cell_key").unionByName(new_cover.select("cell_key")).distinct()
+    cover = mesh.cover_candidates(road_segments(roads.join(changed, "road_id", "left_semi")), config)
+    held = stored.select("cell_key", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_semi")
+    affected = held.select("cell_key").unionByName(cover.select("cell_key")).distinct()
     hit = stored.join(affected, "cell_key", "left_semi")
     kept_pairs = hit.select("cell_key", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_anti")
-    rebuilt = mesh.group_cells(kept_pairs.unionByName(new_cover.select("cell_key", "road_id")))
+    rebuilt = mesh.group_cells(kept_pairs.unionByName(cover.select("cell_key", "road_id")))
     untouched = stored.join(affected, "cell_key", "left_anti")
     return untouched.select("cell_key", "n_roads", "road_ids").unionByName(rebuilt)
 
 
+def refresh_mesh(roads: DataFrame, interval_m: float, path: str) -> None:
+    """Replace the mesh stored at ``path`` by that of ``roads``; whoever loads it next sees them.
+
+    Roads that were added, deleted or moved are found by the shapes stored with the mesh. On an
+    unchanged grid only the cells of those roads are rebuilt, else the whole mesh.
+    """
+    spark = roads.sparkSession
+    cells, stored_config, _ = mesh.load_mesh(spark, path)
+    config = mesh.mesh_config(roads, interval_m).select(*mesh.CONFIG_COLUMNS)
+    if stored_config.select(*mesh.CONFIG_COLUMNS).first() != config.first():
+        build_and_save_mesh(roads, interval_m, path, overwrite=True)
+        return
+    shapes = mesh.road_shapes(roads)
+    both = mesh.load_shapes(spark, path).withColumnRenamed("shape", "old").join(shapes, "road_id", "full_outer")
+    changed = checkpoint(both.where(~F.col("old").eqNullSafe(F.col("shape"))).select("road_id").distinct())
+    mesh.save_mesh(patched_cells(cells, changed, roads, config), config, road_dictionary_of(roads), path, shapes)
+
+
 def mesh_refresh_after_edits(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_INTERVAL_M,
                              path: str | None = None) -> DataFrame:
-    """Bring the stored mesh up to date with the change feed and store the result.
+    """Bring a stored mesh up to date with the change feed and return its cells.
 
-    The stored mesh of the roads before the edits is built first if missing.
-    When the edited roads give the same grid config, only the cells the
-    changed roads reach are rebuilt; when the bounds move the grid, the mesh
-    is built again whole. The refreshed artefact keeps the config it used.
+    By default this is the mesh kept for the edited roads, apart from that of the roads as
+    exported; it starts as a mesh of the latter. ``path`` names any other stored mesh. Jobs that
+    are given the same path, such as :func:`mesh_store` and the lookup of a fix stream, see the
+    edited roads from then on.
     """
-    before = common.roads(spark, data_dir)
-    after = edited_roads(spark, data_dir)
-    base = mesh_artefact_path(spark, data_dir, interval_m)
     path = path or mesh_artefact_path(spark, data_dir, interval_m, edits="applied")
-    build_and_save_mesh(before, interval_m, base)
-    stored, stored_cfg, _ = mesh.load_mesh(spark, base)
-    cfg = mesh.mesh_config(after, interval_m).select(*mesh.CONFIG_COLUMNS)
-    same_grid = tuple(stored_cfg.select(*mesh.CONFIG_COLUMNS).first()) == tuple(cfg.first())
-    if same_grid:
-        cells = patched_cells(stored, before, after, cfg)
-        mesh.save_mesh(cells, cfg, road_dictionary_of(after), path, mode="overwrite")
-    else:
-        build_and_save_mesh(after, interval_m, path, overwrite=True)
+    build_and_save_mesh(common.roads(spark, data_dir), interval_m, path)
+    refresh_mesh(edited_roads(spark, data_dir), interval_m, path)
     cells, _, _ = mesh.load_mesh(spark, path)
     return cells.select("cell_key", "n_roads", "road_ids")
 

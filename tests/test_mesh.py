@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from roadmatch.functions import grid
 from roadmatch.functions.geometry import explode_segments
 from roadmatch.operators import mesh
+from roadmatch.plans import common, mesh_jobs
+from roadmatch.plans.matching import edited_roads
 
 M = 0.00001
 AX, AY = 50.0540, 19.9354
@@ -96,6 +98,35 @@ def test_save_and_load_keep_stats(spark, two_roads, scratch):
     assert ldict.count() == 2
 
 
+def test_stopped_overwrite_leaves_the_old_mesh(spark, two_roads, scratch):
+    cells, cfg = _build(two_roads, "cover")
+    dictionary = spark.createDataFrame([(0, "kopec", 1)], "name_id int, name string, n_roads long")
+    path = f"{scratch}/mesh"
+    mesh.save_mesh(cells, cfg, dictionary, path)
+    broken = dictionary.withColumn("n_roads", F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        mesh.save_mesh(cells.limit(1), cfg, broken, path)
+    assert mesh.load_mesh(spark, path)[0].count() == cells.count()
+    mesh.save_mesh(cells.limit(1), cfg, dictionary, path)
+    assert mesh.load_mesh(spark, path)[0].count() == 1
+
+
+def test_store_skips_overwrites_and_sees_refreshed_roads(spark, small_dir, scratch):
+    path = f"{scratch}/mesh"
+    raw = mesh_jobs.mesh_store(spark, small_dir, path=path)
+    plain = _cells(raw)
+    assert not mesh_jobs.build_and_save_mesh(common.roads(spark, small_dir).limit(5), 10.0, path)
+    refreshed = _cells(mesh_jobs.mesh_refresh_after_edits(spark, small_dir, path=path))
+    edited = edited_roads(spark, small_dir)
+    scratch_build = mesh_jobs._candidates(edited, 10.0)[0]
+    assert refreshed == _cells(mesh.group_cells(scratch_build)) != plain
+    assert _cells(mesh_jobs.mesh_store(spark, small_dir, path=path)) == refreshed
+    assert _cells(raw) == plain  # a reader of the old version keeps its files
+    mesh_jobs.refresh_mesh(common.roads(spark, small_dir), 10.0, path)  # the edits taken back
+    assert _cells(mesh_jobs.mesh_store(spark, small_dir, path=path)) == plain
+    assert _cells(mesh_jobs.mesh_store(spark, small_dir, path=path, overwrite=True)) == plain
+
+
 def test_key_round_trip_with_negative_indices(spark):
     rows = [(gx, gy) for gx in (-3, -1, 0, 1, 70000) for gy in (-5, -1, 0, 2, 40000)]
     df = spark.createDataFrame(rows, "gx int, gy int").withColumn("k", grid.cell_key(F.col("gx"), F.col("gy")))
@@ -159,7 +190,9 @@ def test_patched_cells_equal_a_rebuild_on_the_same_grid(spark):
     assert tuple(cfg.first()) == tuple(mesh.mesh_config(after, 10.0).first())
     stored = mesh.group_cells(mesh.cover_candidates(explode_segments(before, keep=["road_id"]), cfg))
     rebuilt = mesh.group_cells(mesh.cover_candidates(explode_segments(after, keep=["road_id"]), cfg))
-    got = patched_cells(stored, before, after, cfg)
+    old, new = mesh.road_shapes(before).withColumnRenamed("shape", "old"), mesh.road_shapes(after)
+    changed = old.join(new, "road_id", "full_outer").where(~F.col("old").eqNullSafe(F.col("shape"))).select("road_id")
+    got = patched_cells(stored, changed, after, cfg)
     assert _cells(got) == _cells(rebuilt)
     assert all(2 not in ids for _, _, ids in _cells(got))
 
