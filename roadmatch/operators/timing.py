@@ -42,7 +42,7 @@ def series_stats(rows: DataFrame, key: list[str], order: str, value: str) -> Dat
 
 def format_stat(c: Column) -> Column:
     """Width 8, three decimals, halves up; ``NaN`` right-aligned for a missing value."""
-    return F.coalesce(F.format_string("%8.3f", c.cast("double")), F.lit("     NaN"))
+    return F.when(c.isNull(), F.lit("     NaN")).otherwise(F.format_string("%8.3f", c.cast("double")))
 
 
 def pad_right(text: Column, width: Column) -> Column:
@@ -54,14 +54,14 @@ def pad_left(text: Column, width: int) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), " ")
 
 
-def report_lines(stats: DataFrame, group: str, key_text: Column) -> DataFrame:
+def report_lines(stats: DataFrame, group: list[str], key_text: Column) -> DataFrame:
     """Aligned report lines: key text padded to the group's longest, then the seven statistics."""
     keyed = stats.withColumn("_key", key_text)
-    widths = keyed.groupBy(group).agg(F.max(F.length("_key")).alias("_w"))
+    widths = keyed.groupBy(*group).agg(F.max(F.length("_key")).alias("_w"))
     j = keyed.join(widths, group)
     cells = [F.concat(F.lit(", "), format_stat(F.col(c))) for c in STAT_COLUMNS]
     line = F.concat(pad_right(F.col("_key"), F.col("_w")), *cells)
-    return j.select(F.col(group), line.alias("line"))
+    return j.select(*group, line.alias("line"))
 
 
 def header_line(prefix: str) -> str:
@@ -77,4 +77,4 @@ def stats_report(samples: DataFrame, key: str, order: str, value: str) -> DataFr
     and a ``value``; keys are padded to the longest key.
     """
     stats = series_stats(samples, [key], order, value).withColumn("_group", F.lit(0))
-    return report_lines(stats, "_group", F.col(key)).select("line")
+    return report_lines(stats, ["_group"], F.col(key)).select("line")

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import fresh_path
 from ..sources import edits as edit_source
 from ..sources.tables import read_table
+from .common import written
 
 
-def road_edits_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roads after the change feed: the newest valid edit per road decides; deletes remove."""
-    return edit_source.apply_edits(read_table(spark, data_dir, "road_lines"), read_table(spark, data_dir, "road_edits"))
+def road_edits_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Roads after the change feed: the newest valid edit per road decides; deletes remove.
+
+    Writes ``roads``, the merged state that :func:`merge_road_edits` takes further edits into, and
+    ``rejects``, the refused edits, below ``out_dir``.
+    """
+    out_dir = out_dir or fresh_path(spark, "road_edits")
+    edits = read_table(spark, data_dir, "road_edits")
+    edit_source.edit_rejects(edits).write.parquet(f"{out_dir}/rejects")
+    merged = edit_source.merge_edits(edit_source.initial_state(read_table(spark, data_dir, "road_lines")), edits)
+    return edit_source.live_roads(written(merged, f"{out_dir}/roads")).select(*edit_source.OUTPUT_COLUMNS)
 
 
 def road_edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.units import east, north
+from ..session import fresh_path
 from ..sources import fixes as fix_source
 from ..sources.sql import CLEAN_FIXES_CTE, with_ctes
 from ..sources.tables import read_table
 from . import common
 
 
-def gps_fixes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per distinct fix id with a usable position."""
-    return common.fixes(spark, data_dir)
+def gps_fixes_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean row per distinct fix id with a usable position.
+
+    Writes ``fixes``, the clean fixes and the quarantine by ``status``, and ``counts``, copies
+    removed among them, below ``out_dir``.
+    """
+    out_dir = out_dir or fresh_path(spark, "fix_ingest")
+    fixes, regions = read_table(spark, data_dir, "gps_fixes"), common.regions(spark, data_dir)
+    common.written(fix_source.ingest_gps_fixes(fixes, regions, f"{out_dir}/fixes"), f"{out_dir}/counts")
+    clean = spark.read.parquet(f"{out_dir}/fixes").where(F.col("status") == "clean")
+    return clean.select(*fix_source.FIX_COLUMNS)
 
 
 def gps_fix_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

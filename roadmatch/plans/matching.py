@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_path
 from ..sources.edits import edited_road_lines
 from ..sources.regions import region_of, with_boxes
 from ..sources.roads import clean_roads
@@ -15,9 +16,10 @@ from .common import DEFAULT_RADIUS_M, match_pairs
 
 
 def match_fixes_to_roads(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M,
-                         tile_m: float | None = None) -> DataFrame:
-    """Every (fix, road) pair within ``radius_m`` metres, with the distance in metres."""
-    return match_pairs(common.fixes(spark, data_dir), common.roads(spark, data_dir), radius_m, tile_m)
+                         tile_m: float | None = None, out: str | None = None) -> DataFrame:
+    """Every (fix, road) pair within ``radius_m`` metres, with the distance in metres, written as a table at ``out``."""
+    pairs = match_pairs(common.fixes(spark, data_dir), common.roads(spark, data_dir), radius_m, tile_m)
+    return common.written(pairs, out or fresh_path(spark, "fix_road_pairs"))
 
 
 def roads_per_fix_from_pairs(pairs: DataFrame) -> DataFrame:

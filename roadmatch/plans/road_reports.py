@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_name
+from ..session import fresh_path
 from ..sources import roads as road_source
 from ..sources.sql import CLEAN_FIXES_CTE, PARSED_ROADS_CTE, with_ctes
 from ..sources.tables import read_table
 from . import common
 
 
-def road_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per usable road line with its size, length and bounds."""
-    return common.roads(spark, data_dir).select(*road_source.CLEAN_COLUMNS)
+def road_lines_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean row per usable road line with its size, length and bounds.
+
+    Writes ``roads``, the clean roads with their vertices and the quarantine by ``status``, and
+    ``counts`` of rows read, kept and rejected below ``out_dir``.
+    """
+    out_dir = out_dir or fresh_path(spark, "road_ingest")
+    common.written(road_source.ingest_road_lines(read_table(spark, data_dir, "road_lines"), f"{out_dir}/roads"), f"{out_dir}/counts")
+    return road_source.read_ingested_roads(spark, f"{out_dir}/roads").select(*road_source.CLEAN_COLUMNS)
 
 
 def road_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
