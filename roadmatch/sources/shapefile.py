@@ -18,8 +18,8 @@ Layouts follow the published ESRI shapefile and dBase III formats:
   first byte is ``*`` when deleted. Fields are padded on the right with
   blanks, so trailing blanks of a value can not be told from padding.
 
-Each row carries the record's attributes and its vertices as line-string
-text, so the regular road ingest validates it like any other source.
+A record may hold several separate lines. Each part becomes a row of its own,
+with the record's attributes and its vertices as line-string text, so the regular road ingest validates it like any other source.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 # Attribute columns of a map road layer (region_id is optional), in the order the rows carry them.
 ROAD_FIELDS = ["osm_id", "code", "fclass", "name", "ref", "oneway", "maxspeed", "layer", "bridge", "tunnel", "region_id"]
 SCHEMA = (
-    "source_file string, record int, osm_id string, code string, fclass string, name string, ref string, "
+    "source_file string, record int, part int, osm_id string, code string, fclass string, name string, ref string, "
     "oneway string, maxspeed string, layer string, bridge string, tunnel string, region_id string, wkt string"
 )
 POLYLINE = 3
@@ -67,25 +67,29 @@ def _dbf_layout(f):
         if not d or d[0] == 0x0D:
             break
         name = d[:11].split(b"\x00")[0].decode("ascii", "replace").strip().lower()
-        length = d[16]
+        length = d[16] + (d[17] << 8 if d[11:12] == b"C" else 0)  # long text fields carry a high byte
         fields.append((name, pos, length))
         pos += length
     return n_records, header_len, record_len, fields
 
 
-def _polyline_wkt(content: bytes) -> str | None:
+def _part_texts(content: bytes) -> list[str | None]:
+    """Line-string text of every part of a record; a null shape has one part without text."""
     shape_type = struct.unpack("<i", content[:4])[0]
     if shape_type == 0:
-        return None
+        return [None]
     if shape_type not in (POLYLINE, POLYLINE_Z, POLYLINE_M):
-        return "UNSUPPORTED"
+        return ["UNSUPPORTED"]
     n_parts, n_points = struct.unpack("<ii", content[36:44])
-    pts_at = 44 + 4 * n_parts
-    xy = struct.unpack(f"<{2 * n_points}d", content[pts_at:pts_at + 16 * n_points])
-    if n_points == 0:
-        return "LINESTRING EMPTY"
-    body = ", ".join(f"{xy[2 * i]!r} {xy[2 * i + 1]!r}" for i in range(n_points))
-    return f"LINESTRING ({body})"
+    if n_parts == 0 or n_points == 0:
+        return ["LINESTRING EMPTY"]
+    starts = struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts])
+    xy = struct.unpack(f"<{2 * n_points}d", content[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points])
+    texts = []
+    for start, end in zip(starts, [*starts[1:], n_points]):
+        body = ", ".join(f"{xy[2 * i]!r} {xy[2 * i + 1]!r}" for i in range(start, end))
+        texts.append(f"LINESTRING ({body})" if body else "LINESTRING EMPTY")
+    return texts
 
 
 class RoadShapefileReader(DataSourceReader):
@@ -114,7 +118,7 @@ class RoadShapefileReader(DataSourceReader):
             for i in range(partition.end - partition.start):
                 offset_words, length_words = struct.unpack(">ii", index[8 * i:8 * i + 8])
                 shp.seek(offset_words * 2 + 8)
-                wkt = _polyline_wkt(shp.read(length_words * 2))
+                texts = _part_texts(shp.read(length_words * 2))
                 rec = dbf.read(record_len)
                 if not rec or rec[:1] == b"*":
                     continue
@@ -126,7 +130,8 @@ class RoadShapefileReader(DataSourceReader):
                         attrs.append(v if v else None)
                     else:
                         attrs.append(None)
-                yield (os.path.basename(base), partition.start + i, *attrs, wkt)
+                for part, wkt in enumerate(texts):
+                    yield (os.path.basename(base), partition.start + i, part, *attrs, wkt)
 
 
 class RoadShapefileSource(DataSource):
@@ -165,7 +170,7 @@ def read_shapefile_roads(spark: SparkSession, folder: str, records_per_partition
         num("layer", "int").alias("layer"),
         "bridge", "tunnel",
         num("region_id", "bigint").alias("region_id"),
-        "wkt", "source_file", "record",
+        "wkt", "source_file", "record", "part",
     )
 
 

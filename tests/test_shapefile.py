@@ -3,7 +3,7 @@
 import os
 import struct
 
-from roadmatch.sources.shapefile import read_shapefile_roads, shapefile_roads_ingest
+from roadmatch.sources.shapefile import _part_texts, read_shapefile_roads, shapefile_roads_ingest
 
 FIELDS = [("osm_id", 10), ("fclass", 12), ("name", 20)]
 
@@ -60,3 +60,11 @@ def test_read_by_record_ranges(spark, scratch):
     clean = {r.road_id: r for r in shapefile_roads_ingest(spark, folder, records_per_partition=2).collect()}
     assert set(clean) == {1, 4, 5}
     assert clean[4].n_vertices == 3 and abs(clean[1].length_m - 100.0) < 1e-6
+
+
+def test_parts_of_a_record_are_separate_lines():
+    points = [(0.0, 0.0), (1.0, 0.0), (5.0, 5.0), (6.0, 5.0), (7.0, 5.0)]
+    content = struct.pack("<i4dii2i", 3, 0.0, 0.0, 7.0, 5.0, 2, len(points), 0, 2)
+    content += b"".join(struct.pack("<2d", *p) for p in points)
+    assert _part_texts(content) == ["LINESTRING (0.0 0.0, 1.0 0.0)", "LINESTRING (5.0 5.0, 6.0 5.0, 7.0 5.0)"]
+    assert _part_texts(struct.pack("<i", 0)) == [None]
