@@ -132,21 +132,6 @@ def segment_distance(px, py, x1, y1, x2, y2) -> Column:
     )
 
 
-def segment_distance_m(px, py, x1, y1, x2, y2) -> Column:
-    """:func:`segment_distance` in metres."""
-    return segment_distance(px, py, x1, y1, x2, y2) * F.lit(PER_DEGREE_M)
-
-
 def segment_length_m(x1="x1", y1="y1", x2="x2", y2="y2") -> Column:
     x1, y1, x2, y2 = (F.col(c) for c in (x1, y1, x2, y2))
     return F.sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)) * F.lit(PER_DEGREE_M)
-
-
-def vertices_to_wkt(vertices: Column, decimals: int = 7) -> Column:
-    """Vertex array back to ``LINESTRING (x y, ...)`` text with fixed decimals."""
-    fmt = f"%.{decimals}f %.{decimals}f"
-    return F.concat(
-        F.lit("LINESTRING ("),
-        F.array_join(F.transform(vertices, lambda p: F.format_string(fmt, p["x"], p["y"])), ", "),
-        F.lit(")"),
-    )
