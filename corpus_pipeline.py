@@ -24,8 +24,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a classifier, fitted on the labelled ones, takes for bad."""
-    return keep_likely_good(docs, read_table(spark, data_dir, "labels"))
+    """Drop documents that a classifier, fitted on all labelled ones of the data folder, takes for bad."""
+    return keep_likely_good(docs, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -195,6 +195,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def keep_likely_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that the classifier takes for good ones, with their columns as they were."""
-    return docs.filter(quality_score(fit_quality(docs, labels), F.col("text")) >= THRESHOLD)
+def keep_likely_good(docs: DataFrame, known: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that the classifier takes for good ones, with their columns as they were.
+
+    It is fitted on the labelled documents of ``known``. That should be a table from which
+    nothing was dropped for its quality: a model that hardly sees bad documents keeps them.
+    """
+    return docs.filter(quality_score(fit_quality(known, labels), F.col("text")) >= THRESHOLD)

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import apply_quality_classifier
 from roadmatch.llm.components import connect
 from roadmatch.llm.cuckoo import CuckooFilter
 from roadmatch.llm.language import fit_languages, language_of
@@ -200,6 +201,19 @@ def test_models_on_held_out_documents(spark, small_dir, medium_dir):
     assert {tuple(r.x) for r in odd.select(language_of(prototypes, F.col("text")).alias("x")).collect()} == {("und", 0.0)}
 
 
+def test_classifier_stage_learns_from_documents_dropped_before(spark, scratch):
+    draw = np.random.default_rng(4)
+    some = lambda times: " ".join(f"w{i} " * times for i in draw.integers(0, 3000, 40))
+    texts = [(i, some(1 + i % 2)) for i in range(200)]  # made up: odd ids repeat each word
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.filter("doc_id < 180").selectExpr("doc_id", "1 - doc_id % 2 AS quality").write.parquet(f"{scratch}/labels.parquet")
+    left = docs.filter("doc_id % 2 = 0 OR doc_id >= 180")  # no bad document with a label
+    kept = apply_quality_classifier(spark, left, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 200, 2))
+
+
 def test_token_queries_round_trip(spark, small_dir):
     from roadmatch.llm.byte_pairs import round_trip_digests
     from roadmatch.llm.packing import packed_documents
