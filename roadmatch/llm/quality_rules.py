@@ -14,6 +14,8 @@ from ..sources.tables import read_table
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Punctuation that can stand at either end of a word.
+PUNCTUATION = ".,;:!?'\"()[]{}-…–—¿¡«»‹›„“”‚‘’"
 WINDOW = 5
 
 #: Very common short words of English, German, French and Spanish.
@@ -85,7 +87,8 @@ def repeated_words(words: Column) -> Column:
 def text_counts(text: Column) -> Column:
     """The counts that rules refer to, as one struct of a text that isn't null.
 
-    ``n_stop_words`` counts different stop words, in lower case only: shouted text has none.
+    ``n_stop_words`` counts different stop words, in any case and with punctuation around them:
+    in a short text, the only one may begin or end a sentence.
     """
     stops = F.array(*[F.lit(x) for x in dict.fromkeys(STOP_WORDS)])
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")
@@ -95,7 +98,7 @@ def text_counts(text: Column) -> Column:
             F.size(w).alias("n"),
             F.char_length(F.array_join(w, "")).alias("chars"),
             repeated_words(w).alias("repeated"),
-            F.size(F.array_intersect(w, stops)).alias("stops"),
+            F.size(F.array_intersect(F.transform(w, lambda x: F.lower(F.btrim(x, F.lit(PUNCTUATION)))), stops)).alias("stops"),
         ),
     )
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))

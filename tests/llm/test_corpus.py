@@ -147,6 +147,14 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert [r.doc_id for r in keep_good_documents(docs).collect()] == [0]
 
 
+def test_stop_words_count_at_the_ends_of_sentences(spark):
+    names = "Anna Berta Clara Dora Emma Frieda Greta Hanna Ida Jana"
+    texts = [f"The {names}", f"{names} pas.", f"{names}, in, {names[:10]}", f"«Für» {names}", f"{names} (THE end) the", names]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.quality.n_stop_words, r.quality.kept) for r in judge_quality(docs).collect()}
+    assert found == {i: (1, True) for i in range(5)} | {5: (0, False)}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(docs, rows):
     hot = docs.sparkSession.createDataFrame([(1000 + i, "the same text again", 0, "") for i in range(400)], SCHEMA)
     usual = [(i, t) for i, t in rows if len(t or "") < 5000]  # a text larger than a shard's share leaves a shard empty
