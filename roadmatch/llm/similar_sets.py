@@ -11,9 +11,8 @@ So sets are compared only if they share the content of a segment, and then exact
    one-deletion neighbours are compared.
 4. A node that shares too few of its segments with any other can't have a partner and is
    dropped. The rest keep only as many of their rarest segments as any partner must meet.
-5. Candidates are verified with their full sets, first against one likely partner each. Pairs
-   within a component found so far need no test; all others are tested, one by one if they are
-   few and else as blocks of sets.
+5. All pairs of candidates are verified with their full sets, one by one if they are few and
+   else as blocks of sets. The links found give each document's number of links, and the groups.
 """
 
 from __future__ import annotations
@@ -261,12 +260,13 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(verify, "a long, b long")
 
 
-def compare_blocks(left: list[dict], right: list[dict], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that join components of two blocks of sets, no more than are needed for that.
+def compare_blocks(left: list[dict], right: list[dict], percent: int) -> Iterator[tuple[int, int, int]]:
+    """Links between two blocks of sets, or within one that is given twice, as ``link_nodes`` returns them.
 
     Intersections are counted for all pairs at once, as products of incidence matrices over
     slices of the shingles that occur on both sides.
     """
+    left, right = (list({x["node"]: x for x in block}.values()) for block in (left, right))  # repeated ids repeat sets
     shingles, owners = [], []
     for block in (left, right):
         own = [np.frombuffer(x["shingles"], np.uint64) for x in block]
@@ -285,35 +285,35 @@ def compare_blocks(left: list[dict], right: list[dict], percent: int) -> Iterato
             parts[-1][owner[own], at[own] - start] = 1
         shared += parts[0] @ parts[1].T
     sizes = [np.array([len(x["shingles"]) // 8 for x in block]) for block in (left, right)]
-    apart = np.array([x["component"] for x in left])[:, None] != np.array([x["component"] for x in right])
-    linked = apart & (100 * shared.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - shared.astype(np.int64)))
-    joined: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := joined.get(x, x)) != x:
-            x = up
-        return x
-
-    for x, y in np.argwhere(linked).tolist():
-        one, other = root(left[x]["component"]), root(right[y]["component"])
-        if one != other:
-            joined[max(one, other)] = min(one, other)
-            yield left[x]["node"], right[y]["node"]
-
-
-def links_within_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components of nodes that share contents, by comparing whole blocks of sets.
+    nodes, copies = ([np.array([x[name] for x in block]) for block in (left, right)] for name in ("node", "copies"))
+    itself = nodes[0][:, None] == nodes[1]
+    linked = ~itself & (100 * shared.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - shared.astype(np.int64)))
+    # the smallest place on the left that links lead to, for each set; sets without links keep a place beyond
+    none, before = len(left), None
+    centre = np.where(linked.any(axis=1), np.arange(none), none)
+    while before is None or (centre != before).any():
+        before = centre
+        across = np.where(linked, centre[:, None], none).min(axis=0)
+        centre = np.minimum(centre, np.where(linked, across, none).min(axis=1))
+    once = int(not itself.any())  # within one block, the left side has counted all links
+    for node, to, n in (nodes[0], centre, linked @ copies[1]), (nodes[1], across, copies[0] @ linked * once):
+        found = to < none
+        yield from zip(node[found].tolist(), nodes[0][to[found]].tolist(), n[found].tolist())
+
+
+def links_within_groups(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of nodes that share contents, by comparing whole blocks of sets.
 
     Nodes that contents tie together make a group, and a group is cut into blocks of bounded
     size. Each two blocks of a group meet in one task, so that rows grow with blocks, not pairs.
     """
-    lowest = mixed.groupBy("content").agg(F.min("node").alias("b"))
-    groups = connect(mixed.join(lowest, "content").select(F.col("node").alias("a"), "b")).withColumnRenamed("component", "group")
-    members = groups.join(mixed.select("node", "component", "n").distinct(), "node")
+    lowest = entries.groupBy("content").agg(F.min("node").alias("b"))
+    groups = connect(entries.join(lowest, "content").select(F.col("node").alias("a"), "b")).withColumnRenamed("component", "group")
+    members = groups.join(entries.select("node", "copies", "n").distinct(), "node")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
     members = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).join(sets, "node")
-    packed = members.groupBy("group", "blocks", "block").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("sets"))
+    packed = members.groupBy("group", "blocks", "block").agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("sets"))
     packed = checkpoint(packed)
     others = F.explode(F.sequence("block", F.col("blocks") - 1))
     left = packed.select("group", others.alias("block"), F.col("sets").alias("left"))
@@ -322,51 +322,41 @@ def links_within_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> Data
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch.column(0), batch.column(1)):
-                pairs = np.array(list(compare_blocks(left.as_py(), right.as_py(), percent)), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                links = np.array(list(compare_blocks(left.as_py(), right.as_py(), percent)), np.int64).reshape(-1, 3)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in links.T.copy()], ["a", "b", "n"])
 
-    return met.select("left", "right").mapInArrow(compare, "a long, b long")
+    return met.select("left", "right").mapInArrow(compare, "a long, b long, n long")
 
 
-def link_nodes(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all nodes that are linked with another.
+def link_nodes(entries: DataFrame, sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """Rows ``a``, ``b``, ``n`` for all nodes that are linked with another.
 
-    ``entries`` has ``content`` and ``node``; nodes that reach the threshold share a content.
+    Over the rows of a node ``a``, ``n`` adds up to the documents of other nodes that it links
+    to. The pairs ``a``, ``b`` connect the same nodes as all links do. ``entries`` has
+    ``content`` and ``node``; nodes that reach the threshold share a content. ``copies`` has the
+    number of documents of each ``node``.
     """
     sizes = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("n")).distinct()
-    entries = checkpoint(entries.join(sizes, "node"))
-    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
-    # each node tries the smallest node of its contents that it meets most often
-    first = entries.groupBy("content").agg(F.min(F.struct("node", "n")).alias("first"))
-    met = entries.join(first, "content").filter((F.col("node") != F.col("first.node")) & close(F.col("n"), F.col("first.n")))
-    met = met.groupBy("node", F.col("first.node").alias("other")).agg(F.count("*").alias("times"))
-    tried = met.groupBy(F.col("node").alias("a")).agg(F.max_by("other", F.struct("times", "other")).alias("b"))
-    links = checkpoint(verified(tried, sets, percent))
-
-    # what is left are pairs that share a content but no component; most nodes of a content are in its main component
-    component = F.coalesce("component", "node").alias("component")
-    placed = checkpoint(entries.join(connect(links), "node", "left").select("content", "node", "n", component))
-    parts = placed.groupBy("content", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("content").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("parts")
-    )
-    mixed = checkpoint(placed.join(main.filter("parts > 1"), "content"))
-    n_pairs = mixed.filter("component <> main").agg(F.sum("all")).first()[0] or 0
+    entries = checkpoint(entries.join(sizes.join(copies, "node"), "node"))
+    met = entries.groupBy("content").agg(F.count("*").alias("n"))
+    n_pairs = met.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
     if n_pairs > PAIRS_PER_ENTRY * entries.count():
-        return connect(links.unionByName(links_within_groups(mixed, sets, percent)))
-    x, y = mixed.filter("component <> main").alias("x"), mixed.alias("y")
-    apart = (F.col("x.component") != F.col("y.component")) & close(F.col("x.n"), F.col("y.n"))
-    rest = x.join(y, (F.col("x.content") == F.col("y.content")) & apart)
-    rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    return connect(links.unionByName(verified(rest, sets, percent)))
+        return checkpoint(links_within_groups(entries, sets, percent))
+    x, y = entries.alias("x"), entries.alias("y")
+    close = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
+    pairs = x.join(y, (F.col("x.content") == F.col("y.content")) & (F.col("x.node") > F.col("y.node")) & close)
+    pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    links = checkpoint(verified(pairs, sets, percent).distinct())  # repeated ids repeat sets
+    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return links.join(copies.select(F.col("node").alias("b"), F.col("copies").alias("n")), "b").select("a", "b", "n")
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents whose sets of five-word shingles are similar.
 
     Two documents link when their Jaccard similarity reaches ``percent``. Returns ``doc_id``,
-    ``n_shingles`` and ``component_id``, the smallest id that links lead to, its own included.
+    ``n_shingles``, ``component_id``, the smallest id that links lead to, its own included, and
+    ``n_links``, the number of other documents that the document itself links with.
     Words are separated by white space, with A-Z in lower case. A text of fewer words has one
     shingle, all its words. Null texts and texts without words have none and link with nothing.
     Shingles are compared by 64-bit hashes. Repeated rows are documents of their own; null ids
@@ -380,18 +370,23 @@ def similar_documents(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id"
     levels = {r["band"]: r["level"] for r in bands.agg(F.max(F.col("need") % _LEVELS).alias("level")).collect()}
 
     entries = checkpoint(candidates(picked, percent, levels))
-    nodes = described.filter("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min("doc_id").alias("first_doc"))
+    nodes = described.filter("node is not null").groupBy("node")
+    nodes = nodes.agg(F.min("key").alias("key"), F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
     sets = checkpoint(sets_of(picked, nodes.join(entries.select("node").distinct(), "node").select("key", "node")))
-    grouped = nodes.join(link_nodes(entries, sets, percent), "node")
+    links = link_nodes(entries, sets, nodes.select("node", "copies"), percent)
+    others = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
+    grouped = nodes.join(connect(links), "node")
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    found = nodes.join(grouped.join(smallest, "component").select("node", "component_id"), "node", "left")
-    found = found.select("node", F.coalesce("component_id", "first_doc").alias("component_id"))
-    return described.join(found, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = nodes.join(grouped.join(smallest, "component").select("node", "component_id"), "node", "left").join(others, "node", "left")
+    n_links = (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
+    found = found.select("node", F.coalesce("component_id", "first_doc").alias("component_id"), n_links)
+    component_id, n_links = F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return described.join(found, "node", "left").select("doc_id", "n_shingles", component_id, n_links)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: Jaccard similarity of at least 0.75 on five-word shingles."""
-    return similar_documents(read_table(spark, data_dir, "documents"))
+    return similar_documents(read_table(spark, data_dir, "documents")).drop("n_links")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import apply_quality_classifier
+from roadmatch.llm import similar_sets
 from roadmatch.llm.components import connect
 from roadmatch.llm.cuckoo import CuckooFilter
 from roadmatch.llm.language import fit_languages, language_of
@@ -51,19 +52,23 @@ def docs(spark, rows):
     return spark.createDataFrame([(i, t, 1, "x") for i, t in rows], SCHEMA).repartition(3)
 
 
-def test_similar_documents_equal_all_pairs(docs, rows):
+@pytest.mark.parametrize("pairs_per_entry", [0, 1 << 40])  # whole blocks of sets, single pairs
+def test_similar_documents_equal_all_pairs(docs, rows, monkeypatch, pairs_per_entry):
+    monkeypatch.setattr(similar_sets, "PAIRS_PER_ENTRY", pairs_per_entry)
+    monkeypatch.setattr(similar_sets, "BLOCK_NODES", 4)
     sets = {}
     for i, t in rows:
         words = WORD.findall((t or "").translate(LOWER))
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, Counter()
     for i, x in sets.items():
         for j, y in sets.items():
             if j < i and x and 100 * len(x & y) >= 75 * len(x | y):
+                links.update([i, j])
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = {k: new if v == old else v for k, v in group.items()}
     found = {tuple(r) for r in similar_documents(docs).collect()}
-    assert found == {(i, len(x), group[i]) for i, x in sets.items()}
+    assert found == {(i, len(x), group[i], links[i]) for i, x in sets.items()}
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
