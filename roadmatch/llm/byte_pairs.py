@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .tokens import PieceEncoder, byte_characters, map_texts, record_batch, tokenizer_file, visible
 
+#: Entries of each cache of an encoder: about 30 MB.
+CACHED_PIECES = 150_000
+
 
 def read_ranks(path: str) -> list[bytes]:
     """Token bytes in rank order, from lines of base64 token and rank."""
@@ -48,8 +51,8 @@ def serialise_model(tokens: list[bytes]) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def rank_codec(path: str) -> tuple[PieceEncoder, list[bytes]]:
-    """Encoder and token bytes of a rank file, kept for the life of the process."""
+def rank_encoder(path: str) -> PieceEncoder:
+    """Encoder for a rank file, kept for the life of the process."""
     import sentencepiece
 
     tokens = read_ranks(path)
@@ -59,7 +62,7 @@ def rank_codec(path: str) -> tuple[PieceEncoder, list[bytes]]:
     def encode_piece(piece: str) -> list[int]:
         return whole.get(piece.encode("utf-8")) or model.encode(visible(piece))
 
-    return PieceEncoder(encode_piece), tokens
+    return PieceEncoder(encode_piece, cache_size=CACHED_PIECES)
 
 
 def encode_texts(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -71,7 +74,7 @@ def encode_texts(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = rank_codec(ranks)
+        encoder = rank_encoder(ranks)
         for batch in batches:
             yield record_batch(schema, batch.column(0), [encoder.ids(x.as_py()) for x in batch.column(1)])
 
@@ -83,7 +86,7 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = rank_codec(ranks)[1].__getitem__
+        token = read_ranks(ranks).__getitem__
         for batch in batches:
             ids = [x.as_py() for x in batch.column(1)]
             texts = [None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in ids]
