@@ -5,8 +5,8 @@ shingles to more segments than that, the sets agree in at least one segment that
 So sets are compared only if they share the content of a segment, and then exactly:
 
 1. Every document gets the hash of its whole set; documents with equal sets become one node.
-2. Sizes fall into bands. Each band has its own number of segments: the smallest power of two
-   times a base that leaves no set with too few filled segments.
+2. Sizes fall into bands, each with its own number of segments. A set with too few filled ones is
+   cut into twice as many as well, and so on.
 3. Very small sets differ in one shingle at most. They aren't cut: their whole content and its
    one-deletion neighbours are compared.
 4. A node that shares too few of its segments with any other can't have a partner and is
@@ -40,7 +40,8 @@ BROADCAST_ROWS = 1 << 21
 PAIRS_PER_ENTRY = 2
 #: Sets in a block, about, and shingles in it.
 BLOCK_NODES, BLOCK_SHINGLES = 512, 1 << 19
-_LEVELS = 24
+#: Levels at which a set can be cut, times its two bands.
+_LAYERS = 64
 
 
 class Bands:
@@ -106,27 +107,16 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def describe_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """Adds to ``doc_id`` and ``key``: ``n_shingles``, ``node``, and the level that each band of the set needs."""
-    fields = [("doc_id", pa.int64()), ("key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("needs", pa.list_(pa.int32()))]
+def describe_sets(docs: DataFrame) -> DataFrame:
+    """Adds to ``doc_id`` and ``key``: ``n_shingles`` and ``node``."""
+    schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "key", "n_shingles", "node")])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = bands_of(percent)
         for batch in batches:
-            sizes, nodes, needs = [], [], []
-            for own in shingle_sets(batch.column(2)):
-                need = []
-                for band, differ in bands.roles(len(own)):
-                    level = 0
-                    while band and len(segment_starts(own, bands.segments(band, level))) <= differ:
-                        level += 1
-                    need.append(band * _LEVELS + level)
-                sizes.append(len(own))
-                nodes.append(node_of(own) if len(own) else None)
-                needs.append(need)
-            yield record_batch(pa.schema(fields), batch.column(0), batch.column(1), sizes, nodes, needs)
-
-    return docs.mapInArrow(describe, "doc_id long, key long, n_shingles long, node long, needs array<int>")
+            own = [(len(x), node_of(x) if len(x) else None) for x in shingle_sets(batch.column(2))]
+            yield record_batch(schema, batch.column(0), batch.column(1), *(zip(*own) if own else ([], [])))
+
+    return docs.mapInArrow(describe, "doc_id long, key long, n_shingles long, node long")
 
 
 #: Entries travel in packed columns: content hash, node, and how many contents a partner must share.
@@ -153,22 +143,29 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.frombuffer(b"".join(p), t) for p, t in zip(parts, ("<u8", "<u8", "<u4")))
 
 
-def contents_of(own: np.ndarray, percent: int, levels: dict[int, int]) -> Iterator[tuple[np.ndarray, int]]:
-    """Content hashes of a set in each of its bands, and how many of them a partner must share."""
+def contents_of(own: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Content hashes of a set in each of its bands and levels, and how many of them a partner must share.
+
+    The second value holds that number above ``_LAYERS``, and below it tells the band and level apart.
+    A set whose filled segments could all differ from a partner's is cut finer as well. Two partners then
+    meet at the first level at which one of them has enough filled segments.
+    """
     bands = bands_of(percent)
     for place, (band, differ) in enumerate(bands.roles(len(own))):
-        spread = mix(own ^ np.uint64(band + 1))
-        if band:
-            n = bands.segments(band, levels[band])
-            starts = segment_starts(own, n)
-            contents = mix(np.add.reduceat(spread, starts))
-            yield contents, (len(contents) - differ) * 2 + place
-        else:  # the whole content and all that lack one shingle
+        if not band:  # the whole content and all that lack one shingle
+            spread = mix(own ^ np.uint64(1))
             whole = spread.sum()
-            yield mix(np.concatenate([[whole], whole - spread])), 2 + place
+            yield mix(np.concatenate([[whole], whole - spread])), _LAYERS + place
+            continue
+        for level in range(_LAYERS // 2):
+            starts = segment_starts(own, bands.segments(band, level))
+            spread = mix(own ^ np.uint64(band + 1 + (level << 16)))
+            yield mix(np.add.reduceat(spread, starts)), _LAYERS * max(1, len(starts) - differ) + 2 * level + place
+            if len(starts) > differ:
+                break
 
 
-def candidates(docs: DataFrame, percent: int, levels: dict[int, int]) -> DataFrame:
+def candidates(docs: DataFrame, percent: int) -> DataFrame:
     """``content`` and ``node`` of the entries by which similar sets are to be found."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -179,7 +176,7 @@ def candidates(docs: DataFrame, percent: int, levels: dict[int, int]) -> DataFra
                 if not len(own) or (node := node_of(own)) in seen:
                     continue
                 seen.add(node)
-                for content, must in contents_of(own, percent, levels):
+                for content, must in contents_of(own, percent):
                     contents.append(content)
                     nodes.append(np.full(len(content), node).view(np.uint64))
                     musts.append(np.full(len(content), must, np.uint32))
@@ -190,7 +187,7 @@ def candidates(docs: DataFrame, percent: int, levels: dict[int, int]) -> DataFra
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries whose content another node has too, sent on by node; the count goes where the node's low bits were."""
         contents, nodes, musts = unpack(batches)
-        order = np.lexsort((musts & 1, nodes, contents))
+        order = np.lexsort((musts % _LAYERS, nodes, contents))
         contents, nodes, musts = contents[order], nodes[order], musts[order]
         new = np.concatenate([[True], contents[1:] != contents[:-1]]) if len(order) else np.zeros(0, bool)
         fresh = new | np.concatenate([[True], nodes[1:] != nodes[:-1]]) if len(order) else new
@@ -210,14 +207,14 @@ def candidates(docs: DataFrame, percent: int, levels: dict[int, int]) -> DataFra
         parts = [b"".join(x) for x in zip(*[[b"".join(c.to_pylist()) for c in b.columns[1:]] for b in batches])]
         contents, nodes, both = (np.frombuffer(x, "<u8") for x in parts or [b"", b"", b""])
         musts, size = both & np.uint64((1 << 32) - 1), both >> np.uint64(32)
-        order = np.lexsort((contents, size, musts & np.uint64(1), nodes))
+        order = np.lexsort((contents, size, musts % np.uint64(_LAYERS), nodes))
         contents, nodes, musts = contents[order], nodes[order], musts[order].astype(np.int64)
         if len(order):
-            new = np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (musts[1:] % 2 != musts[:-1] % 2)])
+            new = np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (musts[1:] % _LAYERS != musts[:-1] % _LAYERS)])
             first = np.flatnonzero(new)
             group = np.cumsum(new) - 1
             rank, have = np.arange(len(order)) - first[group], np.diff([*first, len(order)])[group]
-            kept = rank <= have - musts // 2
+            kept = rank <= have - musts // _LAYERS
             yield pa.RecordBatch.from_arrays([pa.array(contents[kept].view(np.int64)), pa.array(nodes[kept].view(np.int64))], ["content", "node"])
 
     entries = docs.select("text").mapInArrow(cut, _PACKED_DDL)
@@ -365,11 +362,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id"
     """
     picked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     picked = picked.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
-    described = checkpoint(describe_sets(picked.select("doc_id", "key", "text"), percent))
-    bands = described.select(F.explode("needs").alias("need")).groupBy(F.floor(F.col("need") / _LEVELS).alias("band"))
-    levels = {r["band"]: r["level"] for r in bands.agg(F.max(F.col("need") % _LEVELS).alias("level")).collect()}
+    described = checkpoint(describe_sets(picked.select("doc_id", "key", "text")))
 
-    entries = checkpoint(candidates(picked, percent, levels))
+    entries = checkpoint(candidates(picked, percent))
     nodes = described.filter("node is not null").groupBy("node")
     nodes = nodes.agg(F.min("key").alias("key"), F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
     sets = checkpoint(sets_of(picked, nodes.join(entries.select("node").distinct(), "node").select("key", "node")))
