@@ -225,11 +225,13 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, into: str = "lines") ->
     spark = docs.sparkSession
     counts = spark.read.parquet(index.shared).select("key", "first_doc")
     found = shared_references(index, line_references(docs)).join(counts, "key").filter("doc_id > first_doc")
-    dropped = found.groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set("key").alias("_dropped"))
-    joined = docs.join(dropped, F.col("doc_id").cast("long") == F.col("_owner"), "left")
+    dropped = found.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("key").alias("dropped"))
+    # the document's own columns stay in one struct, so none can clash with those of the join
+    whole = docs.select(F.col("doc_id").cast("long").alias("owner"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    joined = whole.join(dropped, "owner", "left")
     remove = F.arrow_udf(without_lines, "text string, n_lines long, n_dropped long")
-    cleaned = joined.withColumn(into, remove(F.col("text").cast("string"), F.col("_dropped")))
-    return cleaned.select(*[docs[f"`{c}`"] for c in docs.columns if c != into], into)
+    cleaned = joined.select("doc", remove(F.col("doc.text").cast("string"), F.col("dropped")).alias("left"))
+    return cleaned.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != into], F.col("left").alias(into))
 
 
 def index_documents(docs: DataFrame) -> LineIndex:

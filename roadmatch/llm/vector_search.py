@@ -87,6 +87,18 @@ def best_matches(query: np.ndarray, mass: np.ndarray, columns: np.ndarray, masse
     return ids[left][best], score[best]
 
 
+def grid_of(tasks: int, queries: int, candidates: int, query_blocks: int) -> tuple[int, int]:
+    """Columns and rows of the grid on which queries and candidates meet, at least two places for each task.
+
+    Queries are repeated for each row and candidates for each column, so the shape that moves the fewest
+    vectors has as many more rows as there are more candidates.
+    """
+    places = 2 * tasks
+    columns = round((places * queries / max(candidates, 1)) ** 0.5)
+    columns = min(max(columns, 1), query_blocks, places)
+    return columns, -(-places // columns)
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The k candidates of highest integer inner product for each query.
 
@@ -104,15 +116,18 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 10, vec_id: str
     spark = candidates.sparkSession
     pick = lambda df: df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     asked = pick(queries).filter("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
-    n_blocks = -(-asked.count() // QUERIES) or 1
+    n_queries = asked.count()
+    n_blocks = -(-n_queries // QUERIES) or 1
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = -(-tasks // n_blocks)
+    columns, rows = grid_of(tasks, n_queries, candidates.count(), n_blocks)
 
-    # each block of queries is sent to all rows of a grid, each block of candidates to one of them
+    # each block of queries goes to all rows of one column of a grid, each block of candidates to all columns of one row
+    place = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int")
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = blocks_of(asked.repartition(n_blocks)).select(
-        F.struct("ids", "columns", "dimensions").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("row")
+        F.struct("ids", "columns", "dimensions").alias("queries"), place(columns).alias("column"), all_of(rows).alias("row")
     )
-    pool = blocks_of(pick(candidates)).withColumn("row", F.pmod(F.xxhash64("ids"), F.lit(rows)).cast("int"))
+    pool = blocks_of(pick(candidates)).select("*", place(rows).alias("row"), all_of(columns).alias("column"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
@@ -127,7 +142,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 10, vec_id: str
                 found.append((np.full(len(best), own), best, score.astype(np.int64)))
             yield record_batch(_FOUND, *map(np.concatenate, zip(*found)))
 
-    found = pool.join(asked.hint("shuffle_hash"), "row").select("ids", "columns", "dimensions", "queries")
+    found = pool.join(asked.hint("shuffle_hash"), ["column", "row"]).select("ids", "columns", "dimensions", "queries")
     found = found.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
