@@ -7,6 +7,7 @@ kept. All but the last return documents with the columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadmatch.llm.line_dedup import without_repeated_lines
 from roadmatch.llm.packing import pack_documents
@@ -29,8 +30,8 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines out of a document that one with a smaller id holds."""
-    return without_repeated_lines(docs)
+    """Take lines out of a document that one with a smaller id holds; a document without a word left goes."""
+    return without_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
