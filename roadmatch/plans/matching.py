@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.nearest import nearest_roads
 from ..session import fresh_path
 from ..sources.edits import edited_road_lines
 from ..sources.regions import region_of, with_boxes
-from ..sources.roads import clean_roads
+from ..sources.roads import clean_roads, road_segments
 from ..sources.sql import CLEAN_FIXES_CTE, MATCH_PAIRS_CTE, PARSED_ROADS_CTE, with_ctes
 from ..sources.tables import read_table
 from . import common
@@ -44,6 +45,12 @@ def roads_per_fix(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_
     return roads_per_fix_from_pairs(match_pairs(common.fixes(spark, data_dir), common.roads(spark, data_dir), radius_m))
 
 
+def k_nearest_roads(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest roads of every clean fix, however far away: ``fix_id, rank, road_id, dist_m``."""
+    fx = common.fixes(spark, data_dir).select("fix_id", "lon", "lat")
+    return nearest_roads(fx, road_segments(common.roads(spark, data_dir)), k, point_id="fix_id", x="lon", y="lat")
+
+
 def matched_fixes(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Clean fixes with at least one road within the radius (semi join)."""
     fx = common.fixes(spark, data_dir)
