@@ -102,7 +102,8 @@ def segment_tiles(segments: DataFrame, radius: float, tile: float) -> DataFrame:
     return by_tile.select(*cols, tile_key(F.col("_tx"), F.col("_ty")).alias("_tile"))
 
 
-def _refine(candidates: DataFrame, point_id: str, x: str, y: str, radius: float, radius_m: float) -> DataFrame:
+def _refine(candidates: DataFrame, point_id: str, x: str, y: str, radius: float, radius_m: float,
+            road: tuple[str, ...] = ("road_id",)) -> DataFrame:
     r = F.lit(radius)
     px, py = F.col(x), F.col(y)
     in_box = (
@@ -112,9 +113,9 @@ def _refine(candidates: DataFrame, point_id: str, x: str, y: str, radius: float,
         & (py <= F.greatest("y1", "y2") + r)
     )
     dist_m = segment_distance(px, py, F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")) * F.lit(PER_DEGREE_M)
-    near = candidates.where(in_box).select(point_id, "road_id", dist_m.alias("dist_m"))
+    near = candidates.where(in_box).select(point_id, *road, dist_m.alias("dist_m"))
     near = near.where(F.col("dist_m") <= F.lit(float(radius_m)))
-    return near.groupBy(point_id, "road_id").agg(F.min("dist_m").alias("dist_m"))
+    return near.groupBy(point_id, *road).agg(F.min("dist_m").alias("dist_m"))
 
 
 def distance_join(
@@ -139,6 +140,24 @@ def distance_join(
     return _refine(p.join(fanned_out(s), "_tile"), point_id, x, y, radius, radius_m)
 
 
+def distance_join_as_of(points: DataFrame, segments: DataFrame, radius_m: float, at: str, point_id: str = "point_id",
+                        x: str = "px", y: str = "py") -> DataFrame:
+    """All (point, road) pairs within ``radius_m`` at the time of the point.
+
+    ``segments`` has in addition ``edit_id``, ``valid_from`` and ``valid_to``: a segment counts for points with
+    ``valid_from <= at < valid_to``; null bounds are open. Of each road one state at most may hold at a time.
+    Returns ``point_id, road_id, edit_id, dist_m``. Times are compared before any distance, in the tile join.
+    """
+    tile, radius = default_tile_m(radius_m) * METRE, float(radius_m) * METRE
+    p = points.select(point_id, x, y, F.col(at).alias("_at")).where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    p = p.withColumn("_tile", point_tile(F.col(x), F.col(y), tile))
+    columns = ["road_id", "edit_id", "valid_from", "valid_to", "x1", "y1", "x2", "y2"]
+    s = segment_tiles(spread_segments(segments.select(*columns)), radius, tile)
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("_at"))
+    lasting = F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to"))
+    return _refine(p.join(fanned_out(s), "_tile").where(begun & lasting), point_id, x, y, radius, radius_m, ("road_id", "edit_id"))
+
+
 def keyed_distance_join(points: DataFrame, segments: DataFrame, radius_m: float, point_id: str, x: str, y: str,
                         keys: tuple[str, ...] = ("_tile",)) -> DataFrame:
     """Join points and segments that already carry tile keys from any tiling."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.geometry import explode_segments
+from ..operators.distance_join import distance_join_as_of
 from ..operators.nearest import nearest_roads
 from ..session import fresh_path
-from ..sources.edits import edited_road_lines
+from ..sources.edits import edited_road_lines, road_versions
 from ..sources.regions import region_of, with_boxes
 from ..sources.roads import clean_roads, road_segments
 from ..sources.sql import CLEAN_FIXES_CTE, MATCH_PAIRS_CTE, PARSED_ROADS_CTE, with_ctes
@@ -105,6 +107,64 @@ def fixes_per_road(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT
     )
 
 
+def road_speed_profile(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """Observed speed per road and UTC hour of day, from the fixes whose nearest road it is within the radius.
+
+    Fixes without a usable speed (null, NaN or negative) are left out. The median is the lower one and exact: it is
+    read off the running count of each speed, so the speeds of a busy road never gather in one place.
+    """
+    fx = common.fixes(spark, data_dir)
+    pairs = match_pairs(fx, common.roads(spark, data_dir), radius_m)
+    nearest = pairs.groupBy("fix_id").agg(F.min(F.struct("dist_m", "road_id")).alias("nearest"))
+    speed = F.col("speed_kmh") + F.lit(0.0)
+    usable = fx.where(speed.isNotNull() & ~F.isnan(speed) & (speed >= 0))
+    hour = F.pmod(F.floor(F.unix_micros("recorded_at") / F.lit(3600000000)), F.lit(24)).cast("int")
+    seen = usable.select("fix_id", "device_id", hour.alias("hour"), speed.alias("kmh")).join(nearest, "fix_id")
+    seen = seen.select(F.col("nearest.road_id").alias("road_id"), "hour", "device_id", "kmh")
+    totals = seen.groupBy("road_id", "hour").agg(
+        F.count(F.lit(1)).alias("n_fixes"), F.countDistinct("device_id").alias("n_devices"), F.avg("kmh").alias("mean_kmh")
+    )
+    speeds = seen.groupBy("road_id", "hour", "kmh").agg(F.count(F.lit(1)).alias("n"))
+    up_to = Window.partitionBy("road_id", "hour").orderBy("kmh").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = F.expr("(n_fixes + 1) div 2")
+    ranked = speeds.withColumn("up_to", F.sum("n").over(up_to)).join(totals, ["road_id", "hour"])
+    median = ranked.where((F.col("up_to") >= middle) & (F.col("up_to") - F.col("n") < middle))
+    return median.select("road_id", "hour", "n_fixes", "n_devices", "mean_kmh", F.col("kmh").alias("median_kmh"))
+
+
+def match_fixes_as_of(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """Every (fix, road) pair within the radius on the road network as it stood when the fix was recorded.
+
+    ``edit_id`` tells the edit behind that state of the road, null for the road as exported.
+    """
+    versions = clean_roads(road_versions(read_table(spark, data_dir, "road_lines"), read_table(spark, data_dir, "road_edits")))
+    segments = explode_segments(versions, keep=["road_id", "edit_id", "valid_from", "valid_to"])
+    fx = common.fixes(spark, data_dir).select("fix_id", "lon", "lat", "recorded_at")
+    return distance_join_as_of(fx, segments, radius_m, "recorded_at", point_id="fix_id", x="lon", y="lat")
+
+
+REGION_PAIRS = "fix_id long, road_id long, dist_m double, region_id long"
+
+
+def match_fixes_by_region(spark: SparkSession, data_dir: str, radius_m: float = DEFAULT_RADIUS_M, region_id: int | None = None,
+                          out: str | None = None) -> DataFrame:
+    """The exact match kept by the region of the road, and read back whole or for one region.
+
+    The table at ``out`` has a folder for each region; a large region has several files.
+    """
+    out = out or fresh_path(spark, "region_pairs")
+    rd = common.roads(spark, data_dir)
+    pairs = match_pairs(common.fixes(spark, data_dir), rd, radius_m).join(rd.select("road_id", "region_id"), "road_id")
+    pairs.repartitionByRange("region_id", "road_id", "fix_id").write.partitionBy("region_id").parquet(out)
+    return region_pairs(spark, out, region_id)
+
+
+def region_pairs(spark: SparkSession, table: str, region_id: int | None = None) -> DataFrame:
+    """Pairs of a table written by :func:`match_fixes_by_region`; given a region, only its folder is read."""
+    pairs = spark.read.schema(REGION_PAIRS).parquet(table).select("region_id", "fix_id", "road_id", "dist_m")
+    return pairs if region_id is None else pairs.where(F.col("region_id") == region_id)
+
+
 def utc_day(ts: F.Column) -> F.Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86400000000)).cast("int"))

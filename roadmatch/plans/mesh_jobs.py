@@ -229,10 +229,48 @@ def mesh_refresh_after_edits(spark: SparkSession, data_dir: str, interval_m: flo
     return cells.select("cell_key", "n_roads", "road_ids")
 
 
+def compare_meshes(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
+    """One row on what became of the cells of a stored mesh in another one of the same interval.
+
+    Cells are ``n_dropped``, ``n_added``, ``n_rebuilt`` if they hold a road in either mesh whose line differs between
+    the two, or else ``n_copied``. If the grid starts elsewhere, no cell is kept.
+    """
+    (old, old_config, _), (new, new_config, _) = (mesh.load_mesh(spark, path) for path in (old_path, new_path))
+    shapes = mesh.load_shapes(spark, old_path).withColumnRenamed("shape", "old").join(mesh.load_shapes(spark, new_path), "road_id", "full_outer")
+    changed = shapes.where(~F.col("old").eqNullSafe(F.col("shape"))).select("road_id").distinct()
+    held = old.select("cell_key", "road_ids").unionByName(new.select("cell_key", "road_ids"))
+    touched = held.select("cell_key", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_semi")
+    touched = touched.groupBy("cell_key").agg(F.lit(True).alias("touched"))
+    both = old.select("cell_key", F.lit(1).alias("was")).join(new.select("cell_key", F.lit(1).alias("is")), "cell_key", "full_outer")
+    state = F.when(F.col("is").isNull(), "dropped").when(F.col("was").isNull(), "added").when(F.col("touched"), "rebuilt").otherwise("copied")
+    states = both.join(touched, "cell_key", "left").select("was", "is", state.alias("state"))
+    counted = states.agg(
+        F.count("was").alias("n_old"), F.count("is").alias("n_new"),
+        *[F.count(F.when(F.col("state") == x, 1)).alias(f"n_{x}") for x in ("copied", "rebuilt", "dropped", "added")],
+    )
+    corner = lambda config, name: config.select("interval_m", F.struct("min_x", "min_y").alias(name))
+    grids = corner(old_config, "old_corner").crossJoin(corner(new_config, "new_corner").drop("interval_m"))
+    moved = F.col("old_corner") != F.col("new_corner")
+    kept = lambda name, on_move: F.when(F.col("grid_moved"), on_move).otherwise(F.col(name)).alias(name)
+    return grids.withColumn("grid_moved", moved).crossJoin(counted).select(
+        "interval_m", "grid_moved", "n_old", "n_new", kept("n_copied", F.lit(0)), kept("n_rebuilt", F.lit(0)),
+        kept("n_dropped", F.col("n_old")), kept("n_added", F.col("n_new")),
+    )
+
+
+def mesh_refresh_stats(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_INTERVAL_M) -> DataFrame:
+    """What the road edits cost a stored mesh: its cells copied, rebuilt, dropped and added by the refresh."""
+    old, new = mesh_artefact_path(spark, data_dir, interval_m), mesh_artefact_path(spark, data_dir, interval_m, edits="applied")
+    build_and_save_mesh(common.roads(spark, data_dir), interval_m, old)
+    mesh_refresh_after_edits(spark, data_dir, interval_m, new)
+    return compare_meshes(spark, old, new)
+
+
 __all__ = [
     "DEFAULT_RADIUS_M", "mesh_config", "grid_points", "fix_cells", "mesh_cells", "mesh_cells_grouped",
     "mesh_size", "mesh_stats", "mesh_stats_text", "mesh_lookup", "mesh_lookup_names", "mesh_match_fixes",
     "mesh_vs_exact", "road_dictionary", "edit_name_ids", "mesh_store", "mesh_refresh_after_edits",
+    "mesh_refresh_stats",
 ]
 
 
