@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_path
 from ..sources import edits as edit_source
 from ..sources.tables import read_table
-from .common import written
 
 
 def road_edits_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roads after the change feed: the newest valid edit per road decides; deletes remove.
 
-    Writes ``roads``, the merged state that :func:`merge_road_edits` takes further edits into, and
-    ``rejects``, the refused edits, below ``out_dir``.
+    Merges the edits in place into the road table ``roads`` below ``out_dir``, which starts as the road lines if it is
+    missing, and writes the refused ones to ``rejects``.
     """
     out_dir = out_dir or fresh_path(spark, "road_edits")
     edits = read_table(spark, data_dir, "road_edits")
-    edit_source.edit_rejects(edits).write.parquet(f"{out_dir}/rejects")
-    merged = edit_source.merge_edits(edit_source.initial_state(read_table(spark, data_dir, "road_lines")), edits)
-    return edit_source.live_roads(written(merged, f"{out_dir}/roads")).select(*edit_source.OUTPUT_COLUMNS)
+    edit_source.edit_rejects(edits).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    edit_source.create_road_table(spark, f"{out_dir}/roads", read_table(spark, data_dir, "road_lines"))
+    edit_source.merge_into_road_table(spark, f"{out_dir}/roads", edits, uuid.uuid4().hex)
+    return edit_source.stored_roads(spark, f"{out_dir}/roads").select(*edit_source.OUTPUT_COLUMNS)
 
 
 def road_edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,18 +30,6 @@ def road_edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_source.edit_rejects(read_table(spark, data_dir, "road_edits"))
 
 
-def merge_road_edits(spark: SparkSession, road_table: str, edits: DataFrame, out_table: str) -> DataFrame:
-    """Merge a batch of edits into a stored road table state and write the new state.
-
-    ``road_table`` holds a state as written by this function (tombstones and
-    last edit times included); merging the same edits again changes nothing.
-    """
-    state = spark.read.parquet(road_table)
-    new_state = edit_source.merge_edits(state, edits)
-    new_state.write.mode("overwrite").parquet(out_table)
-    return spark.read.parquet(out_table)
-
-
 # Edits whose op or geometry is refused, with the rules of the road ingest for the geometry.
 _EDIT_GEOMETRY = r"""
 edit_text as (
