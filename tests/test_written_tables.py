@@ -1,9 +1,12 @@
 """Tables and quarantines that jobs write, and the layout of the timing report."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from roadmatch.operators.timing import header_line
 from roadmatch.plans import edit_jobs, fix_reports, matching, mesh_jobs, road_reports, run_reports
+from roadmatch.sources import edits
 from roadmatch.sources.tables import read_table
 
 
@@ -26,12 +29,19 @@ def test_results_are_read_back_from_their_tables(spark, small_dir, scratch):
     assert spark.read.parquet(f"{scratch}/cells").count() == cells.count() > 0
 
 
-def test_merged_roads_take_the_same_edits_again(spark, small_dir, scratch):
+def test_edits_merge_into_the_road_table_in_place(spark, small_dir, scratch):
     roads = edit_jobs.road_edits_apply(spark, small_dir, f"{scratch}/e")
+    first = sorted(map(repr, roads.collect()))
     assert spark.read.parquet(f"{scratch}/e/rejects").count() == edit_jobs.road_edit_rejects(spark, small_dir).count() > 0
-    again = edit_jobs.merge_road_edits(spark, f"{scratch}/e/roads", read_table(spark, small_dir, "road_edits"), f"{scratch}/again")
-    assert again.where("not deleted").select(*roads.columns).exceptAll(roads).count() == 0
-    assert again.where("not deleted").count() == roads.count()
+    assert sorted(map(repr, edit_jobs.road_edits_apply(spark, small_dir, f"{scratch}/e").collect())) == first
+    folders = lambda: {x: os.listdir(f"{scratch}/e/roads/{x}") for x in os.listdir(f"{scratch}/e/roads") if x.startswith("bucket")}
+    before, road = folders(), roads.first().road_id
+    edit = spark.sql(f"select 1 << 40 edit_id, {road}L road_id, 'delete' op, timestamp'2027-01-01' edited_at, 'me' editor, "
+                     "null name, null fclass, null maxspeed, null wkt")
+    changed = edits.merge_into_road_table(spark, f"{scratch}/e/roads", edit, "one delete")
+    assert [(r.road_id, r.wkt) for r in changed.collect()] == [(road, None)]
+    assert len([x for x in before if before[x] != folders()[x]]) == 1
+    assert edits.stored_roads(spark, f"{scratch}/e/roads").count() == len(first) - 1
 
 
 def test_report_is_aligned_per_run_and_parameters(spark, scratch):
