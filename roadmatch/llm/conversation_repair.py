@@ -282,7 +282,7 @@ def repair_summaries(rows: DataFrame, conversations: DataFrame) -> DataFrame:
     texts = placed.where(F.rtrim("text", F.lit(_WHITE)) != "")
     stream = edits.unionByName(texts, allowMissingColumns=True)
     stream = stream.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
-    stream = stream.repartition("conv_id").sortWithinPartitions(*PLACE, F.col("edits").asc_nulls_last())
+    stream = stream.repartition(F.xxhash64("conv_id")).sortWithinPartitions(*PLACE, F.col("edits").asc_nulls_last())
     columns = ["conv_id", "turn", "role", "kind", "step", "n", "edits", "text"]
     fields = [("conv_id", pa.int64())] + [(c, pa.int64()) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
     schema = pa.schema([*fields, ("audit", pa.string()), ("repaired_sha256", pa.string())])

@@ -149,7 +149,8 @@ def _update_filters(index: LineIndex, shared: DataFrame, spark: SparkSession) ->
         if own:
             yield record_batch(schema, [current], [own.room], [own.to_bytes()])
 
-    dealt = rows.repartition(index.shards, "shard").sortWithinPartitions("shard", "order", "sign")
+    # by number, not by column: after a join on the shard Spark leaves such a shuffle out, and may then split a shard
+    dealt = rows.repartitionById(index.shards, F.col("shard")).sortWithinPartitions("shard", "order", "sign")
     return dealt.select("shard", "key", "sign", "n").mapInArrow(build, "shard int, room long, filter binary")
 
 

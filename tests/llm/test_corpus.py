@@ -109,6 +109,21 @@ def test_shared_lines_stay_in_the_first_document(spark, docs, rows, scratch):
     assert without_repeated_lines(docs).columns == docs.columns
 
 
+def test_line_filters_stay_whole_when_joins_are_planned_anew(spark, scratch):
+    rows = [(i, f"a line that two documents share {i // 2}\nand one of its own {i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(name, None) for name in names]
+    for name, value in zip(names, ("-1", "10m")):
+        spark.conf.set(name, value)
+    try:
+        left = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert left == {i: text if i % 2 == 0 else text.split("\n")[1] for i, text in rows}
+
+
 def test_documents_join_and_leave_the_line_index(spark, docs, rows, scratch):
     index = insert_documents(new_index(spark, f"{scratch}/lines", 3), docs.filter("doc_id % 3 = 0"))
     index = insert_documents(index, docs.filter("doc_id % 3 <> 0"))
