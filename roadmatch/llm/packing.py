@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .tokens import map_texts, record_batch, tokenizer_encoder, tokenizer_file
+from .tokens import CACHED_PIECES, map_texts, record_batch, tokenizer_encoder, tokenizer_file
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _PIECES = pa.schema(
@@ -59,6 +59,7 @@ def pack_documents(
     max_padding: float = 0.01,
     doc_id: str = "doc_id",
     text: str = "text",
+    cached_pieces: int = CACHED_PIECES,
 ) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens, without a shuffle.
 
@@ -66,7 +67,7 @@ def pack_documents(
     into reciprocal-capacity classes: a sequence of class k takes exactly k pieces. Every
     task fills its own sequences and at its end puts the pieces of sequences still open
     together by best fit, so a task leaves about one sequence that isn't full. It holds at
-    most one open sequence per class.
+    most one open sequence per class. ``cached_pieces`` bounds the memory of a task's encoder.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and ``ids`` as
@@ -76,7 +77,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_encoder(tokenizer)
+        encoder = tokenizer_encoder(tokenizer, cached_pieces)
         end = end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 32
         open_bins: dict[int, list[tuple]] = {}

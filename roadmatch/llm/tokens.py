@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 #: Split pattern of byte-level byte-pair vocabularies.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Entries of each of an encoder's two caches, by default: over 100 MB.
+CACHED_PIECES = 600_000
+
 _SPACE_BEFORE_GAP = re.compile(r" (?!\S)")
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
@@ -78,7 +81,7 @@ class PieceEncoder:
         lead: str = " ",
         normalise: Callable[[str], str] | None = None,
         width: str = "<u4",
-        cache_size: int = 600_000,
+        cache_size: int = CACHED_PIECES,
     ):
         self.normalise, self.width = normalise, width
         self.findall = regex.compile(pattern).findall
@@ -101,7 +104,7 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=4)
-def tokenizer_encoder(path: str) -> PieceEncoder:
+def tokenizer_encoder(path: str, cache_size: int = CACHED_PIECES) -> PieceEncoder:
     """Encoder for a ``tokenizers`` file of a byte-pair model, kept for the life of the process.
 
     Supports byte-level tokenizers without normaliser, and those that drop white space and
@@ -121,7 +124,7 @@ def tokenizer_encoder(path: str) -> PieceEncoder:
 
     before = spec["pre_tokenizer"]
     if before["type"] == "ByteLevel" and not spec["normalizer"] and not before["add_prefix_space"]:
-        return PieceEncoder(encode_piece, width=width)
+        return PieceEncoder(encode_piece, width=width, cache_size=cache_size)
     steps = before.get("pretokenizers", [])
     if [x["type"] for x in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
         normalise = tokenizer.normalizer.normalize_str
@@ -133,8 +136,9 @@ def tokenizer_encoder(path: str) -> PieceEncoder:
                 "",
                 lambda x: normalize("NFC", x).lower() if not x or max(x) < "\u0250" else normalise(x),
                 width,
+                cache_size,
             )
-        return PieceEncoder(encode_piece, steps[0]["pattern"]["Regex"], "", normalise, width)
+        return PieceEncoder(encode_piece, steps[0]["pattern"]["Regex"], "", normalise, width, cache_size)
     raise ValueError(f"{path}: neither a byte-level tokenizer nor one that splits by pattern and drops white space")
 
 
