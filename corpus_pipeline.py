@@ -41,7 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 1024."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    # Python workers live on from stage to stage, so their caches stay small
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), cached_pieces=150_000)
 
 
 STAGES = [
