@@ -110,15 +110,33 @@ def _kdb_brute(rows, capacity, max_depth):
     return {k: len(v) for k, v in out.items()}
 
 
-@pytest.mark.parametrize("capacity", [50, 700])
-def test_kdb_equals_brute_force(spark, capacity):
+@pytest.mark.parametrize("capacity,task_points", [(50, 10_000), (700, 10_000), (50, 1000), (700, 0)])
+def test_kdb_equals_brute_force(spark, capacity, task_points):
     pts, rows = _points(spark)
-    leaves, _, assigned = tiling.kdb_partition(pts, "px", "py", capacity=capacity, max_depth=16)
+    leaves, _, assigned = tiling.kdb_partition(pts, "px", "py", capacity, 16, task_points)
     got = {r.path: r.n_fixes for r in leaves.collect()}
     assert got == _kdb_brute(rows, capacity, 16)
     assert assigned.count() == len(rows)
 
 
+def test_kdb_splits_lead_each_point_to_its_leaf(spark):
+    pts, _ = _points(spark, n=1000)
+    _, splits, assigned = tiling.kdb_partition(pts, "px", "py", 50, 16, 400)
+    medians = {r.path: r.m for r in splits.collect()}
+    for r in assigned.collect():
+        path = ""
+        while path in medians:
+            path += "L" if (r.py if len(path) % 2 else r.px) <= medians[path] else "R"
+        assert path == r.path
+
+
+def test_kdb_of_one_place_is_one_leaf(spark):
+    pts = spark.createDataFrame([(i, 1.0, 2.0) for i in range(30)], "pid long, px double, py double")
+    for task_points in 100, 0:
+        leaves, splits, _ = tiling.kdb_partition(pts, "px", "py", 10, 16, task_points)
+        assert [(r.path, r.n_fixes) for r in leaves.collect()] == [("", 30)] and splits.isEmpty()
+
+
 def test_str_tiles_balance(spark):
     pts, rows = _points(spark, n=8000)
     t = tiling.str_tiles(pts, "px", "py", slices=4).collect()
