@@ -230,7 +230,8 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, into: str = "lines") ->
     # the document's own columns stay in one struct, so none can clash with those of the join
     whole = docs.select(F.col("doc_id").cast("long").alias("owner"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     joined = whole.join(dropped, "owner", "left")
-    remove = F.arrow_udf(without_lines, "text string, n_lines long, n_dropped long")
+    # to the optimiser not deterministic: a filter on the text that is left would else be moved below and run it again
+    remove = F.arrow_udf(without_lines, "text string, n_lines long, n_dropped long").asNondeterministic()
     cleaned = joined.select("doc", remove(F.col("doc.text").cast("string"), F.col("dropped")).alias("left"))
     return cleaned.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != into], F.col("left").alias(into))
 
