@@ -34,7 +34,7 @@ from .word_arrays import mix, shingle_hashes, text_slices, word_hashes, words
 SHINGLE_WORDS = 5
 #: Shingles of a set in a band for each segment of that band, for the largest set.
 SEGMENT_SHINGLES = 2.2
-#: Documents to look up, by 64-bit keys, that are sent to every task; more of them are joined by a shuffle.
+#: Documents or groups to look up, by 64-bit keys, that are sent to every task; more of them are joined by a shuffle.
 BROADCAST_ROWS = 1 << 21
 #: Candidate pairs for each entry above which whole blocks of sets are compared instead of single pairs.
 PAIRS_PER_ENTRY = 2
@@ -222,6 +222,11 @@ def candidates(docs: DataFrame, percent: int) -> DataFrame:
     return entries.repartitionById(tasks, F.col("task")).mapInArrow(rarest, "content long, node long")
 
 
+def looked_up(rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers to join with: sent to every task if their count allows it."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node`` and ``shingles``, the whole set, of the documents with a ``key`` in ``wanted``."""
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
@@ -234,9 +239,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     found[node] = own.tobytes()
             yield record_batch(schema, list(found), list(found.values()))
 
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    return docs.join(wanted, "key").select("node", "text").mapInArrow(collect, "node long, shingles binary")
+    return docs.join(looked_up(wanted), "key").select("node", "text").mapInArrow(collect, "node long, shingles binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -308,7 +311,10 @@ def links_within_groups(entries: DataFrame, sets: DataFrame, percent: int) -> Da
     groups = connect(entries.join(lowest, "content").select(F.col("node").alias("a"), "b")).withColumnRenamed("component", "group")
     members = groups.join(entries.select("node", "copies", "n").distinct(), "node")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    members = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
+    members = checkpoint(members)
+    # only groups of several blocks are looked up, so that members of a very large one stay where they are
+    large = checkpoint(members.groupBy("group").agg(blocks.alias("blocks")).filter("blocks > 1"))
+    members = members.join(looked_up(large), "group", "left").fillna(1, "blocks")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).join(sets, "node")
     packed = members.groupBy("group", "blocks", "block").agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("sets"))
     packed = checkpoint(packed)
