@@ -1,23 +1,27 @@
 """Road mesh: a regular grid whose cells hold the roads within one interval.
 
 Building is one distributed job: each segment emits only the grid points of
-its own capsule (cost follows road length, not area), the exact distance
-filters them, and a group by cell key gives the lookup table. A lookup is an
-equi-join of snapped points against that table.
+its own capsule (cost follows road length, not area) that pass the exact
+distance, worked out for whole columns of segments at once, and a group by cell
+key gives the lookup table. A lookup is an equi-join of snapped points against
+that table.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import grid
-from ..functions.geometry import segment_distance
+from ..functions.geometry import segment_distances
 from ..functions.units import PER_DEGREE_M
-from .distance_join import COVER_EPS, _clipped_y_range, fanned_out, spread_segments
+from .distance_join import COVER_EPS, spread_segments
 
 CONFIG_COLUMNS = ["interval_m", "min_x", "min_y", "max_x", "max_y", "width", "height", "n_grid_points"]
 VERSION_SCHEMA = "number long, folder string"
@@ -92,40 +96,55 @@ def snap_points(points: DataFrame, config: DataFrame, x: str, y: str) -> DataFra
     )
 
 
-def cover_candidates(segments: DataFrame, config: DataFrame) -> DataFrame:
-    """(grid point, road) pairs within one interval, one row per segment that reaches it.
+def _spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every whole number of the ranges ``first .. last``, and the place of its range."""
+    n = np.maximum(last - first + 1, 0)
+    place = np.repeat(np.arange(len(n)), n)
+    return place, np.arange(len(place)) - np.repeat(np.cumsum(n) - n, n) + first[place]
+
 
-    Per segment, the grid columns within the interval are enumerated, and per
-    column only the rows the segment's clipped y-range can reach.
+def cells_of_segments(interval_m: float, min_x: float, min_y: float, width: int, height: int) -> Callable[..., Column]:
+    """A function of the columns ``x1, y1, x2, y2``: keys of the grid points within one interval of the segment.
+
+    Whole columns of segments are worked on at once: first the grid columns that a segment reaches, in each
+    the rows that its part there can reach, then the exact distance.
     """
-    cfg = config.select(
-        F.col("min_x").alias("_mx"), F.col("min_y").alias("_my"), "width", "height",
-        (F.col("interval_m") / 100000.0).alias("_i"), "interval_m",
-    )
-    s = spread_segments(segments.select("road_id", "x1", "y1", "x2", "y2")).crossJoin(F.broadcast(cfg))
-    r, eps = F.col("_i"), F.lit(COVER_EPS)
-    xa, xb = F.least("x1", "x2"), F.greatest("x1", "x2")
-    gx_lo = F.greatest(F.ceil((xa - r - eps - F.col("_mx")) / r), F.lit(0))
-    gx_hi = F.least(F.floor((xb + r + eps - F.col("_mx")) / r), F.col("width") - 1)
-    base = s.columns
-    by_col = s.where(gx_lo <= gx_hi).select(*base, F.explode(F.sequence(gx_lo, gx_hi)).alias("gx"))
-    gxv = F.col("_mx") + F.col("gx") * r
-    y_lo, y_hi = _clipped_y_range(F.greatest(xa, gxv - r - eps), F.least(xb, gxv + r + eps))
-    gy_lo = F.greatest(F.ceil((y_lo - r - eps - F.col("_my")) / r), F.lit(0))
-    gy_hi = F.least(F.floor((y_hi + r + eps - F.col("_my")) / r), F.col("height") - 1)
-    by_cell = by_col.where(gy_lo <= gy_hi).select(
-        *base, "gx", F.explode(F.sequence(gy_lo, gy_hi)).alias("gy")
-    )
-    px = F.col("_mx") + F.col("gx") * r
-    py = F.col("_my") + F.col("gy") * r
-    dist_m = segment_distance(px, py, F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")) * F.lit(PER_DEGREE_M)
-    near = by_cell.where(dist_m <= F.col("interval_m"))
-    return near.select(
-        grid.cell_key(F.col("gx"), F.col("gy")).alias("cell_key"),
-        F.col("gx").cast("int").alias("gx"),
-        F.col("gy").cast("int").alias("gy"),
-        "road_id",
-    )
+    r = interval_m / 100000.0
+    reach = r + COVER_EPS
+
+    def cells(x1: pa.Array, y1: pa.Array, x2: pa.Array, y2: pa.Array) -> pa.Array:
+        x1, y1, x2, y2 = (v.to_numpy(zero_copy_only=False) for v in (x1, y1, x2, y2))
+
+        def near(lo, hi, start, size):
+            first = np.maximum(np.ceil((lo - reach - start) / r).astype(np.int64), 0)
+            return first, np.minimum(np.floor((hi + reach - start) / r).astype(np.int64), size - 1)
+
+        low, high = np.minimum(x1, x2), np.maximum(x1, x2)
+        seg, gx = _spans(*near(low, high, min_x, width))
+        px, ax, ay, bx, by = min_x + gx * r, x1[seg], y1[seg], x2[seg], y2[seg]
+        dx, steep = bx - ax, bx == ax
+        slope = (by - ay) / np.where(steep, 1.0, dx)
+        ends = [ay + (np.clip(px + side, low[seg], high[seg]) - ax) * slope for side in (-reach, reach)]
+        bottom, top = np.minimum(ay, by), np.maximum(ay, by)
+        y_lo = np.where(steep, bottom, np.maximum(np.minimum(*ends), bottom))
+        y_hi = np.where(steep, top, np.minimum(np.maximum(*ends), top))
+        column, gy = _spans(*near(y_lo, y_hi, min_y, height))
+        seg, gx, px, py = seg[column], gx[column], px[column], min_y + gy * r
+        kept = segment_distances(px, py, x1[seg], y1[seg], x2[seg], y2[seg]) * PER_DEGREE_M <= interval_m
+        ends = np.concatenate([[0], np.cumsum(np.bincount(seg[kept], minlength=len(x1)))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gx[kept] * grid.KEY_SHIFT + gy[kept], pa.int64()))
+
+    return F.arrow_udf(cells, "array<bigint>")
+
+
+def cover_candidates(segments: DataFrame, config: DataFrame) -> DataFrame:
+    """(grid point, road) pairs within one interval, one row per segment that reaches it."""
+    c = config.first()
+    if c["min_x"] is None:  # no roads, so no grid
+        return segments.sparkSession.createDataFrame([], "cell_key long, gx int, gy int, road_id long")
+    cells = cells_of_segments(c["interval_m"], c["min_x"], c["min_y"], c["width"], c["height"])("x1", "y1", "x2", "y2")
+    near = spread_segments(segments.select("road_id", "x1", "y1", "x2", "y2")).select("road_id", F.explode(cells).alias("cell_key"))
+    return near.select("cell_key", grid.key_gx("cell_key").alias("gx"), grid.key_gy("cell_key").alias("gy"), "road_id")
 
 
 def dense_candidates(segments: DataFrame, config: DataFrame, tile_m: float | None = None) -> DataFrame:
@@ -160,8 +179,11 @@ def group_cells(candidates: DataFrame) -> DataFrame:
 
 
 def lookup(snapped: DataFrame, cells: DataFrame, keep: list[str]) -> DataFrame:
-    """Left join of snapped points with the grouped mesh; absent cells give an empty set."""
-    j = snapped.select(*keep, "cell_key").join(fanned_out(cells.select("cell_key", "road_ids")), "cell_key", "left")
+    """Left join of snapped points with the grouped mesh; absent cells give an empty set.
+
+    The mesh can be far larger than the points, so it is merged with them in order instead of being held in memory.
+    """
+    j = snapped.select(*keep, "cell_key").join(cells.select("cell_key", "road_ids").hint("merge"), "cell_key", "left")
     ids = F.coalesce(F.col("road_ids"), F.array().cast("array<bigint>"))
     return j.select(*keep, "cell_key", F.size(ids).cast("int").alias("n_roads"), ids.alias("road_ids"))
 
@@ -204,13 +226,13 @@ def road_shapes(roads: DataFrame) -> DataFrame:
 def save_mesh(cells: DataFrame, config: DataFrame, dictionary: DataFrame, path: str, shapes: DataFrame | None = None) -> None:
     """Write a new version of a mesh artefact, then make it the one that is loaded.
 
-    A version has ``cells/`` clustered by key, ``config/``, ``road_ids/`` and, for a mesh that is
+    A version has ``cells/`` (each file sorted by key), ``config/``, ``road_ids/`` and, for a mesh that is
     to be refreshed later, ``shapes/``. Its number is added to ``versions/`` last, so a write that
     stops midway leaves the old version in use, and readers of the old one keep their files.
     """
     number = (_newest_version(cells.sparkSession, path) or (0, ""))[0] + 1
     folder = f"version-{number}-{uuid.uuid4().hex}"
-    cells.repartitionByRange("cell_key").sortWithinPartitions("cell_key").write.parquet(f"{path}/{folder}/cells")
+    cells.sortWithinPartitions("cell_key").write.parquet(f"{path}/{folder}/cells")
     config.coalesce(1).write.parquet(f"{path}/{folder}/config")
     dictionary.write.parquet(f"{path}/{folder}/road_ids")
     if shapes is not None:
