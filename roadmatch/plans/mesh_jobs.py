@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import mesh
 from ..operators.dictionary import dense_ids
-from ..session import artefact_path, checkpoint, fresh_path, source_name
+from ..session import artefact_path, fresh_path, source_name
 from ..sources.roads import road_segments
 from ..sources.sql import CLEAN_FIXES_CTE, PARSED_ROADS_CTE, with_ctes
 from ..sources.tables import files_state, read_table
@@ -157,15 +157,25 @@ def mesh_artefact_path(spark: SparkSession, source: str, interval_m: float, **sa
     return artefact_path(spark, "mesh", source_name(source), state, *key)
 
 
+def parsed_once(roads: DataFrame) -> DataFrame:
+    """What a mesh needs of clean roads, written as a table: grid, cells, names and shapes each read them, and parsing is costly."""
+    columns = roads.select("road_id", "name", "vertices", "min_x", "min_y", "max_x", "max_y")
+    return common.written(columns, fresh_path(roads.sparkSession, "mesh_roads"))
+
+
+def _save_mesh_of(roads: DataFrame, interval_m: float, path: str) -> None:
+    cand, cfg = _candidates(roads, interval_m)
+    mesh.save_mesh(
+        mesh.group_cells(cand), cfg.select(*mesh.CONFIG_COLUMNS), road_dictionary_of(roads), path, mesh.road_shapes(roads)
+    )
+
+
 def build_and_save_mesh(roads: DataFrame, interval_m: float, path: str, overwrite: bool = False) -> bool:
     """Build and save a mesh unless the artefact exists; True when it was built."""
     spark = roads.sparkSession
     if mesh.mesh_exists(spark, path) and not overwrite:
         return False
-    cand, cfg = _candidates(roads, interval_m)
-    mesh.save_mesh(
-        mesh.group_cells(cand), cfg.select(*mesh.CONFIG_COLUMNS), road_dictionary_of(roads), path, mesh.road_shapes(roads)
-    )
+    _save_mesh_of(parsed_once(roads), interval_m, path)
     return True
 
 
@@ -181,35 +191,45 @@ def mesh_store(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_I
 def patched_cells(stored: DataFrame, changed: DataFrame, roads: DataFrame, config: DataFrame) -> DataFrame:
     """Stored cells brought up to date on the same grid.
 
-    Only cells that hold a changed road, or that one reaches now, are rebuilt: their changed roads
-    are dropped and the cover of the changed roads as they are now is added. Every other cell
-    keeps its stored set.
+    Cells that hold a changed road lose it, and the cover of the changed roads as they are now is added. Every
+    other cell keeps its stored set. The mesh moves once, to meet these differences.
     """
     cover = mesh.cover_candidates(road_segments(roads.join(changed, "road_id", "left_semi")), config)
     held = stored.select("cell_key", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_semi")
-    affected = held.select("cell_key").unionByName(cover.select("cell_key")).distinct()
-    hit = stored.join(affected, "cell_key", "left_semi")
-    kept_pairs = hit.select("cell_key", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_anti")
-    rebuilt = mesh.group_cells(kept_pairs.unionByName(cover.select("cell_key", "road_id")))
-    untouched = stored.join(affected, "cell_key", "left_anti")
-    return untouched.select("cell_key", "n_roads", "road_ids").unionByName(rebuilt)
+    pairs = held.select("cell_key", F.col("road_id").alias("gone"), F.lit(None).cast("long").alias("come")).unionByName(
+        cover.select("cell_key", F.lit(None).cast("long").alias("gone"), F.col("road_id").alias("come"))
+    )
+    differences = pairs.groupBy("cell_key").agg(F.collect_set("gone").alias("gone"), F.collect_set("come").alias("come"))
+    both = stored.select("cell_key", "road_ids").join(differences, "cell_key", "full_outer")
+    kept = F.array_except(F.coalesce("road_ids", F.array().cast("array<bigint>")), "gone")
+    ids = F.when(F.col("gone").isNull(), F.col("road_ids")).otherwise(F.sort_array(F.array_union(kept, "come")))
+    patched = both.select("cell_key", ids.alias("road_ids")).where(F.size("road_ids") > 0)
+    return patched.select("cell_key", F.size("road_ids").cast("int").alias("n_roads"), "road_ids")
+
+
+def changed_roads(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ids of roads whose shapes differ, as a table, so that its real size decides how it is joined with a mesh."""
+    both = old.withColumnRenamed("shape", "old").join(new, "road_id", "full_outer")
+    changed = both.where(~F.col("old").eqNullSafe(F.col("shape"))).select("road_id").distinct()
+    return common.written(changed, fresh_path(old.sparkSession, "changed_roads"))
 
 
-def refresh_mesh(roads: DataFrame, interval_m: float, path: str) -> None:
+def refresh_mesh(roads: DataFrame, interval_m: float, path: str, start: str | None = None) -> None:
     """Replace the mesh stored at ``path`` by that of ``roads``; whoever loads it next sees them.
 
     Roads that were added, deleted or moved are found by the shapes stored with the mesh. On an
-    unchanged grid only the cells of those roads are rebuilt, else the whole mesh.
+    unchanged grid only the cells of those roads are rebuilt, else the whole mesh. ``start`` names
+    another stored mesh to begin with, which stays as it is.
     """
     spark = roads.sparkSession
-    cells, stored_config, _ = mesh.load_mesh(spark, path)
+    roads = parsed_once(roads)
+    cells, stored_config, _ = mesh.load_mesh(spark, start or path)
     config = mesh.mesh_config(roads, interval_m).select(*mesh.CONFIG_COLUMNS)
     if stored_config.select(*mesh.CONFIG_COLUMNS).first() != config.first():
-        build_and_save_mesh(roads, interval_m, path, overwrite=True)
+        _save_mesh_of(roads, interval_m, path)
         return
     shapes = mesh.road_shapes(roads)
-    both = mesh.load_shapes(spark, path).withColumnRenamed("shape", "old").join(shapes, "road_id", "full_outer")
-    changed = checkpoint(both.where(~F.col("old").eqNullSafe(F.col("shape"))).select("road_id").distinct())
+    changed = changed_roads(mesh.load_shapes(spark, start or path), shapes)
     mesh.save_mesh(patched_cells(cells, changed, roads, config), config, road_dictionary_of(roads), path, shapes)
 
 
@@ -218,13 +238,17 @@ def mesh_refresh_after_edits(spark: SparkSession, data_dir: str, interval_m: flo
     """Bring a stored mesh up to date with the change feed and return its cells.
 
     By default this is the mesh kept for the edited roads, apart from that of the roads as
-    exported; it starts as a mesh of the latter. ``path`` names any other stored mesh. Jobs that
+    exported; it starts from the latter, which is built if missing. ``path`` names any other stored mesh. Jobs that
     are given the same path, such as :func:`mesh_store` and the lookup of a fix stream, see the
     edited roads from then on.
     """
+    start = path or mesh_artefact_path(spark, data_dir, interval_m)
     path = path or mesh_artefact_path(spark, data_dir, interval_m, edits="applied")
-    build_and_save_mesh(common.roads(spark, data_dir), interval_m, path)
-    refresh_mesh(edited_roads(spark, data_dir), interval_m, path)
+    if not mesh.mesh_exists(spark, path):
+        build_and_save_mesh(common.roads(spark, data_dir), interval_m, start)
+    else:
+        start = path
+    refresh_mesh(edited_roads(spark, data_dir), interval_m, path, start)
     cells, _, _ = mesh.load_mesh(spark, path)
     return cells.select("cell_key", "n_roads", "road_ids")
 
@@ -234,35 +258,41 @@ def compare_meshes(spark: SparkSession, old_path: str, new_path: str) -> DataFra
 
     Cells are ``n_dropped``, ``n_added``, ``n_rebuilt`` if they hold a road in either mesh whose line differs between
     the two, or else ``n_copied``. If the grid starts elsewhere, no cell is kept.
+
+    On one grid a road that didn't change is in the same cells of both meshes. So the cells with changed roads tell
+    all differences, and neither mesh has to be shuffled.
     """
     (old, old_config, _), (new, new_config, _) = (mesh.load_mesh(spark, path) for path in (old_path, new_path))
-    shapes = mesh.load_shapes(spark, old_path).withColumnRenamed("shape", "old").join(mesh.load_shapes(spark, new_path), "road_id", "full_outer")
-    changed = shapes.where(~F.col("old").eqNullSafe(F.col("shape"))).select("road_id").distinct()
-    held = old.select("cell_key", "road_ids").unionByName(new.select("cell_key", "road_ids"))
-    touched = held.select("cell_key", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_semi")
-    touched = touched.groupBy("cell_key").agg(F.lit(True).alias("touched"))
-    both = old.select("cell_key", F.lit(1).alias("was")).join(new.select("cell_key", F.lit(1).alias("is")), "cell_key", "full_outer")
-    state = F.when(F.col("is").isNull(), "dropped").when(F.col("was").isNull(), "added").when(F.col("touched"), "rebuilt").otherwise("copied")
-    states = both.join(touched, "cell_key", "left").select("was", "is", state.alias("state"))
-    counted = states.agg(
-        F.count("was").alias("n_old"), F.count("is").alias("n_new"),
-        *[F.count(F.when(F.col("state") == x, 1)).alias(f"n_{x}") for x in ("copied", "rebuilt", "dropped", "added")],
-    )
-    corner = lambda config, name: config.select("interval_m", F.struct("min_x", "min_y").alias(name))
-    grids = corner(old_config, "old_corner").crossJoin(corner(new_config, "new_corner").drop("interval_m"))
-    moved = F.col("old_corner") != F.col("new_corner")
-    kept = lambda name, on_move: F.when(F.col("grid_moved"), on_move).otherwise(F.col(name)).alias(name)
-    return grids.withColumn("grid_moved", moved).crossJoin(counted).select(
-        "interval_m", "grid_moved", "n_old", "n_new", kept("n_copied", F.lit(0)), kept("n_rebuilt", F.lit(0)),
-        kept("n_dropped", F.col("n_old")), kept("n_added", F.col("n_new")),
-    )
+    was, now = old_config.first(), new_config.first()
+    moved = (was.min_x, was.min_y) != (now.min_x, now.min_y)
+    total = old.agg(F.count(F.lit(1)).alias("n_old")).crossJoin(new.agg(F.count(F.lit(1)).alias("n_new")))
+    if moved:
+        states = total.select("*", *[F.lit(0).cast("long").alias(f"n_{x}") for x in ("copied", "rebuilt")],
+                              F.col("n_old").alias("n_dropped"), F.col("n_new").alias("n_added"))
+    else:
+        changed = changed_roads(mesh.load_shapes(spark, old_path), mesh.load_shapes(spark, new_path))
+
+        def touched(cells: DataFrame, side: str) -> DataFrame:
+            held = cells.select("cell_key", "n_roads", F.explode("road_ids").alias("road_id")).join(changed, "road_id", "left_semi")
+            n = held.groupBy("cell_key", "n_roads").agg(F.count(F.lit(1)).alias("n"))
+            return n.select("cell_key", F.lit(side).alias("side"), (F.col("n") < F.col("n_roads")).alias("shared"))
+
+        either = touched(old, "old").unionByName(touched(new, "new")).groupBy("cell_key").agg(
+            *[F.max((F.col("side") == side) | F.col("shared")).alias(side) for side in ("old", "new")]
+        )
+        count = lambda which, name: F.count(F.when(which, 1)).alias(name)
+        states = total.crossJoin(either.agg(
+            count(F.col("old") & F.col("new"), "n_rebuilt"), count(~F.col("new"), "n_dropped"), count(~F.col("old"), "n_added")
+        )).withColumn("n_copied", F.col("n_old") - F.col("n_rebuilt") - F.col("n_dropped"))
+    return states.select(F.lit(was.interval_m).alias("interval_m"), F.lit(moved).alias("grid_moved"), "n_old", "n_new",
+                         "n_copied", "n_rebuilt", "n_dropped", "n_added")
 
 
 def mesh_refresh_stats(spark: SparkSession, data_dir: str, interval_m: float = DEFAULT_INTERVAL_M) -> DataFrame:
     """What the road edits cost a stored mesh: its cells copied, rebuilt, dropped and added by the refresh."""
     old, new = mesh_artefact_path(spark, data_dir, interval_m), mesh_artefact_path(spark, data_dir, interval_m, edits="applied")
     build_and_save_mesh(common.roads(spark, data_dir), interval_m, old)
-    mesh_refresh_after_edits(spark, data_dir, interval_m, new)
+    mesh_refresh_after_edits(spark, data_dir, interval_m)
     return compare_meshes(spark, old, new)
 
 

@@ -94,3 +94,14 @@ def test_refresh_statistics_add_up(spark, scratch):
     write_world(spark, f"{scratch}/c", [*far, middle], edits=[edit(1, 1, 0)])
     r = mesh_jobs.mesh_refresh_stats(spark, f"{scratch}/c").first()
     assert r.grid_moved and (r.n_copied, r.n_rebuilt, r.n_dropped, r.n_added) == (0, 0, r.n_old, r.n_new)
+
+
+def test_refresh_starts_from_the_stored_mesh(spark, scratch, monkeypatch):
+    far = [road(1, "LINESTRING (1 1, 1 1)"), road(2, "LINESTRING (1.01 1.01, 1.01 1.01)")]
+    middle = road(3, "LINESTRING (1.005 1.005, 1.005 1.005)")
+    write_world(spark, f"{scratch}/d", [*far, middle], edits=[edit(1, 3, 0, "LINESTRING (1.00505 1.005, 1.00505 1.005)")])
+    built = []
+    candidates = mesh_jobs._candidates
+    monkeypatch.setattr(mesh_jobs, "_candidates", lambda *a: built.append(a) or candidates(*a))
+    r = mesh_jobs.mesh_refresh_stats(spark, f"{scratch}/d").first()
+    assert len(built) == 1 and r.n_rebuilt > 0 and r.n_dropped > 0 and r.n_added > 0
