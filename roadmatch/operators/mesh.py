@@ -178,6 +178,11 @@ def group_cells(candidates: DataFrame) -> DataFrame:
     return g.select("cell_key", F.size("road_ids").cast("int").alias("n_roads"), "road_ids")
 
 
+def cells_of_points(snapped: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells that hold a snapped point. If the points are few and held in memory, the mesh is filtered where it is read."""
+    return cells.join(snapped.select("cell_key"), "cell_key", "left_semi")
+
+
 def lookup(snapped: DataFrame, cells: DataFrame, keep: list[str]) -> DataFrame:
     """Left join of snapped points with the grouped mesh; absent cells give an empty set.
 

@@ -26,9 +26,10 @@ from ..operators.distance_join import (
 )
 from ..operators.tiling import adaptive_distance_join
 from ..functions.units import METRE
+from ..session import fresh_path
 from ..sources.roads import road_segments
 from . import common
-from .mesh_jobs import build_and_save_mesh, lookup_fixes, mesh_artefact_path
+from .mesh_jobs import build_and_save_mesh, mesh_artefact_path, parsed_once
 from .samples import DEFAULT_SEED, points_from_roads, roads_for_points, sample_road_rows
 
 LOG_SCHEMA = "log_line bigint, file_path string, line string"
@@ -71,10 +72,11 @@ def _thousands(n: int) -> str:
 
 
 def _inputs(spark: SparkSession, data_dir: str, road_count: int, point_count: int, seed: int):
-    roads = common.roads(spark, data_dir)
+    """Roads and points of a run; both are written as tables first, so that no timed step parses the roads again."""
+    roads = parsed_once(common.roads(spark, data_dir))
     picked = sample_road_rows(roads, road_count, seed) if road_count > 0 else roads
     points = points_from_roads(roads_for_points(roads, point_count, 1, seed), 1, 1.96, seed)
-    return picked, points
+    return picked, common.written(points, fresh_path(spark, "benchmark_points"))
 
 
 def join_benchmark(spark: SparkSession, data_dir: str, road_count: int = 0, point_count: int = 8000,
@@ -137,7 +139,10 @@ def join_benchmark(spark: SparkSession, data_dir: str, road_count: int = 0, poin
 def mesh_benchmark(spark: SparkSession, data_dir: str, road_count: int = 0, point_count: int = 8000,
                    interval_m: float = 10.0, iterations: int = 5, seed: int = DEFAULT_SEED,
                    test_name: str = "mesh_benchmark") -> DataFrame:
-    """Mesh benchmark: build the mesh if its artefact is missing, then time loads and lookups."""
+    """Mesh benchmark: build the mesh if its artefact is missing, then time loads and lookups.
+
+    A load reads every cell, but holds none: a mesh can be far larger than the memory of the executors.
+    """
     roads, points = _inputs(spark, data_dir, road_count, point_count, seed)
     n_roads, n_points = roads.count(), points.count()
     cores = spark.sparkContext.defaultParallelism
@@ -151,16 +156,14 @@ def mesh_benchmark(spark: SparkSession, data_dir: str, road_count: int = 0, poin
             _, s1 = _timed(lambda: build_and_save_mesh(roads, interval_m, path))
             log.timing(run_name, it, s1, "a.create mesh")
             (cells, cfg, _), s2 = _timed(lambda: mesh.load_mesh(spark, path))
-            cells = cells.persist()
-            _, s2b = _timed(lambda: cells.count())
+            _, s2b = _timed(lambda: cells.write.format("noop").mode("overwrite").save())
             log.timing(run_name, it, s2 + s2b, "b.load mesh")
-            prepared = fixes_like.persist()
-            _, s3 = _timed(lambda: prepared.count())
+            snapped = mesh.snap_points(fixes_like, cfg, "lon", "lat").persist()
+            _, s3 = _timed(lambda: snapped.count())
             log.timing(run_name, it, s3, "c.prepare points")
-            found = lookup_fixes(prepared, cells, cfg)
+            found = mesh.lookup(snapped, mesh.cells_of_points(snapped, cells), ["fix_id"])
             _, s4 = _timed(lambda: found.where(F.col("n_roads") > 0).count())
             log.timing(run_name, it, s4, "z.LOOKUP")
             log.timing(run_name, it, time.perf_counter() - t0, "z.---TOTAL")
-            cells.unpersist()
-            prepared.unpersist()
+            snapped.unpersist()
     return log.frame(spark)
