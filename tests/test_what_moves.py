@@ -34,3 +34,9 @@ def test_saving_a_mesh_shuffles_no_grouped_cells(spark, small_dir, scratch, monk
 def test_a_mesh_larger_than_memory_can_be_looked_up(spark, small_dir):
     found = mesh_jobs.mesh_lookup(spark, small_dir)
     assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_mesh_and_exact_match_are_compared_without_moving_pairs(spark, small_dir):
+    plan = mesh_jobs.mesh_vs_exact(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cell_key#" in plan
+    assert not re.search(r"hashpartitioning\(fix_id#\w+, road_id#", plan)
