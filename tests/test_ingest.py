@@ -124,3 +124,16 @@ def test_log_line_kinds(spark):
     assert r.logged_at == dt.datetime(2026, 3, 2, 0, 26, 27)
     rej = {x.log_line: x.reason for x in run_log.line_rejects(df).collect()}
     assert rej == {3: "blank", 4: "malformed", 5: "malformed"}
+
+
+def test_a_filter_on_roads_does_not_parse_their_text_again(spark, small_dir):
+    segments = roads.road_segments(roads.read_clean_roads(spark, small_dir))
+    plan = segments._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_numbers_of_geometry_text(spark):
+    rows = [(1, "LINESTRING (+1 -2., .5 1e400)"), (2, "LINESTRING (1 2, +-3 4)"), (3, "LINESTRING (1 2,\v3\v4 5 )"), (4, "LINESTRING (1 2, 3 4,)")]
+    found = roads.parse_roads(spark.createDataFrame(rows, "road_id long, wkt string")).collect()
+    read = {r.road_id: r.vertices and [tuple(v) for v in r.vertices] for r in found}
+    assert read == {1: [(1.0, -2.0), (0.5, float("inf"))], 2: None, 3: [(1.0, 2.0), (3.0, 4.0)], 4: None}
